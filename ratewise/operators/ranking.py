@@ -9,6 +9,7 @@ needs, and every step stays in the JVM.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,11 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_rw_mid", F.monotonically_increasing_id())
                 .withColumn("_rw_part", F.shiftright("_rw_mid", _LOCAL_BITS))
-                .withColumn("_rw_local", F.col("_rw_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+                .withColumn("_rw_local", F.col("_rw_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    # Persisted so that the per-partition counts and the row numbers are read from
+    # the same blocks; a lost block is rebuilt from the same range shuffle, hence
+    # the same rows in the same (total) order.
     counts = ranged.groupBy("_rw_part").agg(F.count(F.lit(1)).alias("_rw_cnt"))
     # One row per partition: a tiny table, so the unpartitioned window is harmless.
     offsets = counts.select(
@@ -124,7 +129,8 @@ def running_sum(df: DataFrame, pos: str, value: str, name: str,
     """
     n = partitions or _default_partitions(df)
     ranged = (df.repartitionByRange(n, F.col(pos)).sortWithinPartitions(pos)
-                .withColumn("_rs_part", F.spark_partition_id()))
+                .withColumn("_rs_part", F.spark_partition_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
     local = Window.partitionBy("_rs_part").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     with_local = ranged.withColumn("_rs_local", F.sum(value).over(local))
     totals = ranged.groupBy("_rs_part").agg(F.sum(value).alias("_rs_tot"))
