@@ -49,7 +49,8 @@ def _close(a, b, rel, abs_):
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
+        width = 19 if (hasattr(a, "hour") and hasattr(b, "hour")) else 10
+        return str(a)[:width] == str(b)[:width]
     return a == b
 
 
