@@ -68,3 +68,8 @@ def text_length(text: Column | str) -> Column:
 def log_length(text: Column | str) -> Column:
     """ln(1 + character count), null text counting 0."""
     return F.log1p(text_length(text).cast("double"))
+
+
+def strip_whitespace(text: Column | str) -> Column:
+    """Trim every Unicode white-space character (as Python's str.strip does) from both ends."""
+    return F.regexp_replace(_col(text), f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "ratewise", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
+    # Python workers of a local session import this package from the same folder;
+    # on a cluster ship it with --py-files instead.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *[p for p in paths if p]])
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -40,10 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     so a lost executor never forces a replay of every earlier round.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

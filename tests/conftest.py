@@ -26,9 +26,10 @@ def data_root() -> str:
 def spark():
     from ratewise.session import build_session
     session = build_session("local[8]", shuffle_partitions=8)
+    # Jobs cut lineage under spark.checkpoint.dir; a local run without one gets a
+    # fresh scratch folder for the session.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ratewise-ck-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratewise-ck-"))
     yield session
 
 
