@@ -185,3 +185,69 @@ def vector_neighbors(vectors: DataFrame, key: str, vec: str, k: int = 10, block_
         _block_topk(k), _NEIGHBOR_SCHEMA)
     return top_k(local, "query_item", [F.desc(F.round("cosine", RANK_DIGITS)), F.asc("item_id")], k) \
         .select("query_item", "item_id", "cosine", F.col("rank").cast("int"))
+
+
+_DOC_NEIGHBOR_SCHEMA = T.StructType([
+    T.StructField("query_id", T.LongType()), T.StructField("doc_id", T.LongType()),
+    T.StructField("score", T.DoubleType())])
+
+
+def _sparse_block_topk(k: int, dim: int):
+    def dense(ids, vals):
+        m = np.zeros((len(ids), dim))
+        for r, (i, v) in enumerate(zip(ids, vals)):
+            if len(i):
+                m[r, np.asarray(i, dtype=int)] = np.asarray(v, dtype=float)
+        return m
+
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "doc_id": pd.Series([], dtype="int64"),
+                              "score": pd.Series([], dtype="float64")})
+        if left.empty or right.empty:
+            return empty
+        q = dense(left["q_ids"], left["q_vals"])
+        d = dense(right["d_ids"], right["d_vals"])
+        scores = q @ d.T
+        qid = left["q_id"].to_numpy()
+        did = right["d_id"].to_numpy()
+        rounded = np.round(scores, RANK_DIGITS)
+        out_q, out_d, out_s = [], [], []
+        for r in range(len(qid)):
+            keep = (did != qid[r]) & (scores[r] > 0)
+            if not keep.any():
+                continue
+            ids, vals, keys = did[keep], scores[r, keep], rounded[r, keep]
+            order = np.lexsort((ids, -keys))[:k]
+            out_q.extend([qid[r]] * len(order))
+            out_d.extend(ids[order])
+            out_s.extend(vals[order])
+        if not out_q:
+            return empty
+        return pd.DataFrame({"query_id": np.asarray(out_q, dtype="int64"), "doc_id": np.asarray(out_d, dtype="int64"),
+                             "score": np.asarray(out_s, dtype="float64")})
+    return run
+
+
+def sparse_dot_topk(queries: DataFrame, docs: DataFrame, dim: int, k: int = 10,
+                    block_rows: int = 2000) -> DataFrame:
+    """Exact top-k documents by dot product for every query, other than itself and
+    with a positive score; ties by id ascending after rounding.
+
+    ``queries`` and ``docs`` hold (id bigint, ids array<int>, vals array<double>):
+    sparse rows over ``dim`` columns.  Both sides are hashed into blocks of about
+    ``block_rows`` rows; each (query block, document block) cell is densified and
+    multiplied in one task, which keeps its local top k, and a final top k merges
+    the cells.  A join on the term instead would emit one row per shared term,
+    which grows with the square of a common word's document count.
+    """
+    nq = max(1, -(-queries.count() // block_rows))
+    nd = max(1, -(-docs.count() // block_rows))
+    left = queries.select(F.explode(F.sequence(F.lit(0), F.lit(nd - 1))).alias("_db"),
+                          F.pmod(F.xxhash64("id"), F.lit(nq)).cast("int").alias("_qb"),
+                          F.col("id").alias("q_id"), F.col("ids").alias("q_ids"), F.col("vals").alias("q_vals"))
+    right = docs.select(F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("_qb"),
+                        F.pmod(F.xxhash64("id"), F.lit(nd)).cast("int").alias("_db"),
+                        F.col("id").alias("d_id"), F.col("ids").alias("d_ids"), F.col("vals").alias("d_vals"))
+    local = left.groupBy("_qb", "_db").cogroup(right.groupBy("_qb", "_db")).applyInPandas(
+        _sparse_block_topk(k, dim), _DOC_NEIGHBOR_SCHEMA)
+    return top_k(local, "query_id", [F.desc(F.round("score", RANK_DIGITS)), F.asc("doc_id")], k)
