@@ -51,3 +51,12 @@ def odd_dir() -> str:
         if os.path.isdir(p):
             return p
     pytest.skip("no odd-rows folder next to the test data")
+
+
+@pytest.fixture(autouse=True)
+def _release_cached_tables(request):
+    """Queries persist intermediate tables for their own reuse; release them after
+    each test so one session can run the whole suite."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
