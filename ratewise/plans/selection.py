@@ -120,3 +120,28 @@ def learn_blend(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFra
     mse = scored.agg(F.avg((blend - F.col("truth")) ** 2)).first()[0]
     rows = [(m, float(v)) for m, v in zip(BLEND_MODELS, w)] + [("_mse_in_sample", float(mse))]
     return spark.createDataFrame(rows, "model string, weight double")
+
+
+RESIDUAL_FEATURES = ["intercept", "log_len", "log_hours", "hours_missing", "years_since_2010"]
+
+
+def _residual_design(rows: DataFrame) -> F.Column:
+    from ratewise.functions.text import log_length
+    hours = F.col("hours")
+    return F.array(F.lit(1.0), log_length("review_text"),
+                   F.coalesce(F.log2(hours + 1), F.lit(0.0)), hours.isNull().cast("double"),
+                   (F.year("posted_at") - 2010).cast("double"))
+
+
+def residual_hybrid(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Shrunk-bias prediction plus a ridge model (alpha 1, intercept free) of its training
+    residuals on text length, play time and posting year, for every validation pair."""
+    train, valid = load_split(spark, folder)
+    model = fit_shrunk_bias(train)
+    tr = model.transform(train).withColumn("_resid", F.col("rating") - F.col("shrunk"))
+    g = lin.gram_by(tr, _residual_design(tr), F.col("_resid"))[0]
+    w = lin.ridge_solve(g, alpha, free=(0,))
+    va = model.transform(valid)
+    corr = lin.predict(_residual_design(va), w)
+    return va.select("user_id", "item_id", F.col("shrunk").alias("base"), corr.alias("correction"),
+                     (F.col("shrunk") + corr).alias("prediction"))

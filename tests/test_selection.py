@@ -44,3 +44,10 @@ def test_blend_weights_are_non_negative_and_optimal(spark, sf001):
     for _ in range(50):
         v = np.clip(w + rng.normal(scale=0.01, size=len(w)), 0, None)
         assert obj(w) <= obj(v) + 1e-6
+
+
+def test_residual_hybrid_adds_a_ridge_correction(spark, sf001):
+    import numpy as np
+    got = SE.residual_hybrid(spark, sf001).toPandas()
+    assert len(got) == R.mean_baseline_query(spark, sf001).count()
+    assert np.allclose(got.base + got.correction, got.prediction)
