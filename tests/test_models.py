@@ -147,3 +147,26 @@ def test_strength_classifier_counts_every_row(spark, sf001):
     n = duckdb.connect().execute(f"SELECT count(*) FROM '{sf001}/tastings.parquet' WHERE abv IS NOT NULL").fetchone()[0]
     r = TS.tasting_strength_classifier(spark, sf001).first()
     assert r["tp"] + r["tn"] + r["fp"] + r["fn"] == n and 0 <= r["ber"] <= 1
+
+
+def test_nmf_factors_stay_non_negative_and_fit_better_with_rounds(spark):
+    from ratewise.operators.factors import fit_nmf
+    rng = np.random.default_rng(3)
+    # made-up non-negative low-rank matrix with some cells absent
+    w0, h0 = rng.random((30, 3)), rng.random((20, 3))
+    m = w0 @ h0.T
+    rows = [(f"u{i}", f"i{j}", float(m[i, j])) for i in range(30) for j in range(20) if rng.random() < 0.7]
+    df = spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+    dense = np.zeros((30, 20))
+    for u, i, r in rows:
+        dense[int(u[1:]), int(i[1:])] = r
+
+    def loss(iters):
+        w, h = fit_nmf(df, "user_id", "item_id", "rating", rank=3, iters=iters)
+        wm = {r["user_id"]: np.array(r["vec"]) for r in w.collect()}
+        hm = {r["item_id"]: np.array(r["vec"]) for r in h.collect()}
+        assert all((v >= 0).all() for v in list(wm.values()) + list(hm.values()))
+        approx = np.array([[wm[f"u{i}"] @ hm[f"i{j}"] for j in range(20)] for i in range(30)])
+        return ((dense - approx) ** 2).sum()
+
+    assert loss(8) < loss(1)
