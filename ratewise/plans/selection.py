@@ -145,3 +145,44 @@ def residual_hybrid(spark: SparkSession, folder: str, alpha: float = 1.0) -> Dat
     corr = lin.predict(_residual_design(va), w)
     return va.select("user_id", "item_id", F.col("shrunk").alias("base"), corr.alias("correction"),
                      (F.col("shrunk") + corr).alias("prediction"))
+
+
+def feature_importance(spark: SparkSession, folder: str, repeats: int = 5, seed: int = 42) -> DataFrame:
+    """Mean and spread, over ``repeats`` seeded shuffles, of the test-MSE increase of the
+    tasting quality regression when one feature's values are permuted across test rows.
+
+    With residual e and weight w_j, permuting column j gives
+    MSE_j = mean((e + w_j (x_j - x_pi(j)))^2), so one join of each row to its shuffled
+    partner and one aggregate give every feature's loss for a shuffle.  The shuffle
+    pairs positions in tasting_id order with positions in a seeded hash order.
+    """
+    tastings = read_table(spark, folder, "tastings")
+    f = TS.with_tasting_features(tastings)
+    used = ["overall", "review_text", "time_unix", "style", *TS.ASPECTS]
+    f = f.where(F.greatest(*[F.col(c).isNull() for c in used]) == F.lit(False))
+    n = f.count()
+    pos = with_global_position(f, ["tasting_id"], "_pos")
+    split = F.when(F.col("_pos") < n // 2, "train").when(F.col("_pos") < (3 * n) // 4, "valid").otherwise("test")
+    styles = [r["style_idx"] for r in TS.frequent_styles(tastings).orderBy("style_idx").collect()]
+    names, x = TS.quality_design(pos, styles)
+    pos = pos.withColumn("_split", split)
+    w = lin.ridge_solve(lin.gram_by(pos, x, F.col("overall"), F.col("_split"))["train"])
+    test = pos.where(F.col("_split") == "test").select(
+        "tasting_id", x.alias("_x"), (F.col("overall") - lin.predict(x, w)).alias("_e")).persist()
+    base = test.agg(F.avg(F.col("_e") ** 2)).first()[0]
+    keys = test.select("tasting_id")
+    by_id = with_global_position(keys, ["tasting_id"], "_p")
+    results = {j: [] for j in range(1, len(names))}
+    for r in range(repeats):
+        shuffled = with_global_position(keys.withColumn("_h", F.xxhash64(F.lit(seed), F.lit(r), "tasting_id")),
+                                        ["_h", "tasting_id"], "_p").select("_p", F.col("tasting_id").alias("_src"))
+        partner = by_id.join(shuffled, "_p").select("tasting_id", "_src")
+        donor = test.select(F.col("tasting_id").alias("_src"), F.col("_x").alias("_xs"))
+        pairs = test.join(partner, "tasting_id").join(donor, "_src")
+        aggs = [F.avg((F.col("_e") + F.lit(float(w[j])) * (F.col("_x")[j] - F.col("_xs")[j])) ** 2).alias(f"m{j}")
+                for j in results]
+        row = pairs.agg(*aggs).first()
+        for j in results:
+            results[j].append(row[f"m{j}"] - base)
+    rows = [(names[j], float(np.mean(v)), float(np.std(v))) for j, v in results.items()]
+    return spark.createDataFrame(rows, "feature string, mean_increase double, sd_increase double")

@@ -51,3 +51,11 @@ def test_residual_hybrid_adds_a_ridge_correction(spark, sf001):
     got = SE.residual_hybrid(spark, sf001).toPandas()
     assert len(got) == R.mean_baseline_query(spark, sf001).count()
     assert np.allclose(got.base + got.correction, got.prediction)
+
+
+def test_permutation_importance_ranks_aspects_above_calendar(spark, sf001):
+    import numpy as np
+    got = {r["feature"]: r["mean_increase"] for r in SE.feature_importance(spark, sf001).collect()}
+    assert "intercept" not in got and all(np.isfinite(v) for v in got.values())
+    # the aspect scores drive the overall score, so shuffling one costs more than any calendar flag
+    assert min(got[a] for a in TS.ASPECTS) > max(v for k, v in got.items() if k.startswith("weekday_"))
