@@ -170,3 +170,18 @@ def test_nmf_factors_stay_non_negative_and_fit_better_with_rounds(spark):
         return ((dense - approx) ** 2).sum()
 
     assert loss(8) < loss(1)
+
+
+def test_nystrom_features_reproduce_the_kernel_on_landmarks(spark):
+    from ratewise.operators.kernels import nystrom_features, rbf
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(40, 3))
+    df = spark.createDataFrame([(i, pts[i].tolist()) for i in range(40)], "id long, v array<double>")
+    feats, landmarks = nystrom_features(df, "v", "id", m=40, gamma=0.5)
+    phi = np.array([r["phi"] for r in feats.orderBy("id").collect()])
+    assert np.allclose(phi @ phi.T, rbf(pts, pts, 0.5), atol=1e-6)
+
+
+def test_kernel_classifier_reports_accuracies(spark, sf001):
+    got = {r["name"]: r["value"] for r in TS.kernel_classifier(spark, sf001).collect()}
+    assert 0 <= got["test_accuracy"] <= 1 and 0 <= got["majority_accuracy"] <= 1 and got["classes"] >= 2
