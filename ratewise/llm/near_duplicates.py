@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
@@ -34,6 +34,7 @@ SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAN
 # the rest; this bounds what tasks receive, and any order gives the same links.
 COMMON_SHINGLES = 1 << 17
 MOST_MATCHES = 8
+BUSY_POSTINGS = 16
 POSTING_COST, CANDIDATE_COST = 1.0, 20.0
 
 
@@ -132,6 +133,33 @@ def _true_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: in
                        .select("node", "other").distinct(), "links")
 
 
+def _open_pairs(sketches: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from different components that their prefixes do not rule out.
+
+    With the smaller set, ``2t / (1 + t)`` of it must be shared, so a shorter ``core`` of its prefix
+    has to meet the larger one's prefix.  Shingles with many postings are only followed from cores.
+    """
+    core = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + F.col("need")
+    known = join_keys(sketches.where("node is not null"), found, "node", "left").select(
+        "node", "n_shingles", "need", core.alias("core"), (F.col("n_shingles") - F.size("prefix")).alias("rest"),
+        F.coalesce("component", "node").alias("component"), F.posexplode("prefix").alias("place", "token"))
+    open_tokens = materialize(known.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
+                              .where("a < b").select("token", (F.col("n") > BUSY_POSTINGS).alias("busy")), "tokens")
+    postings = join_keys(known, open_tokens, "token", "inner").withColumn("core", F.col("place") < F.col("core")).drop("place").distinct()
+    postings = materialize(postings.withColumn("skipped", F.sum((F.col("busy") & ~F.col("core")).cast("int")).over(Window.partitionBy("node"))), "postings")
+    a, b = postings.alias("a"), postings.alias("b")
+    smaller = (F.col("a.n_shingles") < F.col("b.n_shingles")) | ((F.col("a.n_shingles") == F.col("b.n_shingles")) & (F.col("a.node") < F.col("b.node")))
+    pairs = (a.where("core or not busy").join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & smaller
+                                              & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles")))
+             .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
+             .agg(F.count("*").alias("matches"), F.first(F.least("a.need", "b.need")).alias("need"),
+                  F.first(F.col("a.skipped") + F.greatest("a.rest", "b.rest")).alias("rest"),
+                  F.first(F.col("a.n_shingles") + F.col("b.n_shingles")).alias("sizes")))
+    # Besides its matches a pair shares at most what was skipped and what follows the prefix that ends first.
+    most = F.col("matches") + F.col("rest")
+    return pairs.where((F.col("matches") >= F.col("need")) & ((100 + percent) * most >= percent * F.col("sizes"))).select("node", "other")
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others, by near-equal texts.
@@ -157,18 +185,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                        sketches, docs, shingle_words, percent)
     found = materialize(connected_components(near), "components")
 
-    known = join_keys(sketches.where("node is not null"), found, "node", "left").select(
-        "node", "n_shingles", "need", F.coalesce("component", "node").alias("component"), F.explode("prefix").alias("token"))
-    open_tokens = materialize(known.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-                              .where("a < b").select("token"), "tokens")
-    postings = materialize(join_keys(known, open_tokens, "token", "left_semi").distinct(), "postings")
-    a, b = postings.alias("a"), postings.alias("b")
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
-                    & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
-                    & (100 * F.col("b.n_shingles") >= percent * F.col("a.n_shingles")))
-             .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
-             .agg(F.count("*").alias("matches"), F.first(F.least("a.need", "b.need")).alias("need"))
-             .where("matches >= need").select("node", "other"))
+    pairs = _open_pairs(sketches, found, percent)
     far = _true_links(pairs, sketches, docs, shingle_words, percent)
     if not far.isEmpty():
         found = materialize(connected_components(near.union(far)), "components")

@@ -60,6 +60,7 @@ def test_components_equal_brute_force(spark, seed, monkeypatch):
     if seed == 3:  # without the links found through bands, the prefix join has to find every one
         calls = []
         monkeypatch.setattr(N, "_true_links", lambda *a, f=N._true_links: calls.append(1) or f(*a).where(str(len(calls) > 1)))
+    monkeypatch.setattr(N, "BUSY_POSTINGS", 3)
     rows = made_up_documents(seed)
     docs = spark.createDataFrame([(k, t, 1, "x") for k, t in rows], "doc_id long, text string, node int, component string")
     got = sorted((tuple(r) for r in N.near_duplicate_components(docs).collect()), key=str)
