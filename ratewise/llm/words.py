@@ -85,12 +85,18 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Polynomial sums of the bytes before each place, from which any span is hashed."""
+    up, _ = _powers(1 << max(21, int(len(data) + 1).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return sums
+
+
 def words(piece: Slice, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Every maximal run of bytes that are not separators, with A-Z lower-cased."""
     n = len(piece.data)
-    up, _ = _powers(1 << max(21, (n + 1).bit_length()))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(BYTE_CODES[LOWER_ASCII[piece.data]] * up[:n], out=sums[1:])
+    sums = running_sums(LOWER_ASCII[piece.data])
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = ~separators[piece.data]
     edge = np.zeros(n + 1, bool)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 ODD_ROWS = [
@@ -21,3 +23,8 @@ def odd_documents(spark):
 @pytest.fixture
 def no_documents(odd_documents):
     return odd_documents.limit(0)
+
+
+@pytest.fixture
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
