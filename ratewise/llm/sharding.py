@@ -24,11 +24,10 @@ def _rank(rows: DataFrame, group: list[str], place: Column, ranges: int, order:
     counts = rows.groupBy(*group, "range").agg(F.count("*").alias("n"))
     before = counts.withColumn("before", F.sum("n").over(Window.partitionBy(*group).orderBy("range")) - F.col("n")).drop("n")
     within = F.row_number().over(Window.partitionBy(*group, "range").orderBy(*order))
-    same = F.lit(True)
+    a, b, same = rows.withColumn("rank", within).alias("a"), before.alias("b"), F.lit(True)
     for name in (*group, "range"):
-        same = same & rows[name].eqNullSafe(before[name])
-    joined = rows.withColumn("rank", within).join(before, same)
-    return joined.select(*(rows[c] for c in rows.columns if c != "range"), (F.col("rank") + F.col("before") - 1).alias("rank"))
+        same = same & F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}"))
+    return a.join(b, same).select(*(f"a.{c}" for c in rows.columns if c != "range"), (F.col("rank") + F.col("before") - 1).alias("rank"))
 
 
 def stratified_shards(rows: DataFrame, shards: int, key: list[str], source: str = "source", seed: int = 0) -> DataFrame:
