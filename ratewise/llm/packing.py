@@ -27,15 +27,19 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 PIECES_PER_PARTITION = 30_000
 ROUNDS = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 # Byte-level pre-tokenisers always cut before a lone space between two other characters.
 LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+# They also cut between Latin letters, a full stop or comma after them, and a line break.
+LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
+PLAIN_WORD = re.compile(f"( ?{LETTERS})([.,]?)(?:(\n)({LETTERS})([.,]?))?")
+TEXTS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=1)
-def token_encoder(path: str) -> Callable[[str], bytes]:
-    """A function from text to its token ids as little-endian 32-bit numbers.
+def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids as little-endian 32-bit numbers.
 
     Words between lone spaces encode independently of each other, so each distinct one
     is encoded once and remembered; the memory is emptied when it holds ``CACHED_WORDS``.
@@ -46,24 +50,24 @@ def token_encoder(path: str) -> Callable[[str], bytes]:
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {}
 
-    def learn(words: list[str]) -> None:
+    def parts(word: str) -> tuple[str, ...]:
+        plain = PLAIN_WORD.fullmatch(word)
+        return plain.groups("") if plain else (word,)
+
+    def learn(words: set[str]) -> None:
+        missing = list({part for word in words for part in parts(word) if part not in known})
+        for part, found in zip(missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+        for word in words:
+            if word not in known:
+                known[word] = b"".join([known[part] for part in parts(word)])
+
+    def encode(texts: list[str]) -> list[bytes]:
+        words = [LONE_SPACE.sub("\0 ", text).split("\0") if "\0" not in text else [text] for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(text: str) -> bytes:
-        first, *rest = LONE_SPACE.split(text)
-        words = [first, *[" " + word for word in rest]]
-        ids = list(map(known.get, words))
-        if None in ids:
-            missing = list({word for word, found in zip(words, ids) if found is None})
-            learn(missing)
-            ids = [known.get(word) for word in words]
-            if None in ids:  # the memory was emptied meanwhile
-                learn(list(set(words)))
-                ids = [known[word] for word in words]
-        return b"".join(ids)
+        learn({word for own in words for word in own if word not in known})
+        return [b"".join([known[word] for word in own]) for own in words]
 
     return encode
 
@@ -75,8 +79,10 @@ def _cut(path: str, capacity: int, end: int, with_ids: bool):
         encode = token_encoder(path)
         for batch in batches:
             rows, numbers, starts, lengths, sums, ids = [], [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                data = encode(text.as_py() or "") + tail
+            encoded = (data for at in range(0, batch.num_rows, TEXTS_AT_ONCE)
+                       for data in encode([text or "" for text in batch.column(1).slice(at, TEXTS_AT_ONCE).to_pylist()]))
+            for row, data in enumerate(encoded):
+                data += tail
                 total = len(data) // 4
                 edges = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:])):

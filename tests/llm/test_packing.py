@@ -18,10 +18,10 @@ def test_encoder_equals_whole_text_encoding():
     tokenizer.encode_special_tokens = True
     encode = P.token_encoder(VOCABULARY)
     rng = random.Random(4)
-    parts = [" ", " ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", "don't", "'s", "12", "!?", "É", "中", "<|endoftext|>", "\U0001f600"]
+    parts = [" ", " ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", ".", ",", "\0", "\n", "²", "Ab", "don't", "'s", "12", "!?", "É", "中", "<|endoftext|>", "\U0001f600"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_round_trip_and_full_sequences(spark, odd_documents):
@@ -34,7 +34,7 @@ def test_round_trip_and_full_sequences(spark, odd_documents):
             whole[r.doc_id] += r.ids
     for r in odd_documents.collect():
         if r.doc_id in whole:
-            assert whole[r.doc_id] == [*np.frombuffer(encode(r.text or ""), "<u4"), 2]
+            assert whole[r.doc_id] == [*np.frombuffer(encode([r.text or ""])[0], "<u4"), 2]
     check_sequences(rows, 64)
     assert len(rows) - sum(r.piece > 0 for r in rows) == odd_documents.count()
 
