@@ -91,5 +91,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials of every document: counts by kind, the spans as text and their digest."""
     found = scan_versions(read_table(spark, folder, "documents"), scratch_path(spark, "ledger"))
     listed = F.array_join(F.transform("spans", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    return found.select("doc_id", *(F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in RULES),
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(number(kind) for kind, *_ in RULES),
                         F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
