@@ -75,8 +75,6 @@ def stem(word: str) -> str:
     """Porter stem of a lower-case ASCII word; other strings are returned unchanged."""
     if not word or not word.isascii() or not word.isalpha() or not word.islower():
         return word
-    if len(word) <= 2:
-        return word
     w = word
     # Step 1a
     if w.endswith("sses"):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.ranking import broadcast_if_small
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_THRESHOLD = 1_000_000
 DEFAULT_SALTS = 64
 
@@ -27,12 +26,12 @@ def hot_keys(df: DataFrame, keys: list[str], threshold: int = DEFAULT_HOT_THRESH
 
 
 def entity_join(big: DataFrame, entity: DataFrame, keys: str | list[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_broadcast_bytes: int | None = None,
                 hot_threshold: int = DEFAULT_HOT_THRESHOLD,
                 salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join ``big`` to ``entity`` (unique on ``keys``) without a single hot task."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    small = broadcast_if_small(entity, max_broadcast_rows)
+    small = broadcast_if_small(entity, max_broadcast_bytes)
     if small is not entity:
         return big.join(small, keys, how)
     hot = F.broadcast(hot_keys(big, keys, hot_threshold).withColumn("_ej_hot", F.lit(True)))

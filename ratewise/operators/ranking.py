@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -101,15 +102,28 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     return joined.select(*groups, prob_name, q.alias(out_name), "n")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
+BROADCAST_BYTES = 64 << 20
 
-    The check reads at most ``max_rows + 1`` rows.  Larger tables stay as they are
+
+def _value_bytes(field: T.StructField) -> Column:
+    """Size of a column's value: measured for text and arrays, assumed for the rest."""
+    if isinstance(field.dataType, T.StringType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
+    if isinstance(field.dataType, T.ArrayType):
+        return 8 * F.greatest(F.size(field.name), F.lit(0)) + 16
+    fixed = isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
+    return F.lit(8 if fixed else 1024)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its values are measured to fit in ``max_bytes``.
+
+    The size is one partial sum per task, whatever the number of rows.  Larger tables stay as they are
     and join by shuffle, where adaptive skew handling splits hot keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(16))
+    size = df.select(width.cast("long").alias("_rw_bytes")).agg(F.sum("_rw_bytes")).first()[0] or 0
+    return F.broadcast(df) if size <= (BROADCAST_BYTES if max_bytes is None else max_bytes) else df
 
 
 def scalar(df: DataFrame, column: str | None = None):

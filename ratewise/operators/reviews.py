@@ -28,15 +28,14 @@ def rating_log(reviews: DataFrame) -> DataFrame:
     (posted_at, review_id) among rows with a rating.
 
     ``max_by`` is a partial aggregate, so the map side keeps one candidate per pair
-    before the shuffle; exact repeats carry equal sort keys and cannot change it.
+    before the shuffle; exact repeats carry equal sort keys and cannot change it.  Each column
+    has its own, so a query that does not use the text never reads it.
     """
     rated = reviews.where(F.col("rating").isNotNull())
-    last = F.max_by(
-        F.struct("rating", null_nan("hours").alias("hours"), "review_text", "posted_at"),
-        F.struct("posted_at", "review_id"))
-    return (rated.groupBy("user_id", "item_id").agg(last.alias("_r"))
-                 .select("user_id", "item_id", "_r.rating", "_r.hours", "_r.review_text",
-                         "_r.posted_at"))
+    last = F.struct("posted_at", "review_id")
+    return rated.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", last).alias("rating"), F.max_by(null_nan("hours"), last).alias("hours"),
+        F.max_by("review_text", last).alias("review_text"), F.max("posted_at").alias("posted_at"))
 
 
 def split_label(user: str = "user_id", item: str = "item_id", seed: int = SPLIT_SEED) -> Column:

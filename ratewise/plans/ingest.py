@@ -157,7 +157,7 @@ t AS (SELECT *, starts_with(line, 'review/time:') AS is_rec, starts_with(line, '
 c AS (SELECT *, sum(is_rec::INT) OVER (PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS seg
       FROM t WHERE is_rec OR is_val),
 r AS (SELECT file_name, line_no, v::BIGINT AS time_unix, seg - 1 AS seg FROM c
-      WHERE is_rec AND regexp_matches(v, '^[0-9]+$')),
+      WHERE is_rec AND regexp_matches(v, '^[+-]?[0-9]+$')),
 o AS (SELECT file_name, seg, arg_max(v, line_no) AS v FROM c WHERE is_val GROUP BY file_name, seg)
 SELECT r.file_name, r.line_no, r.time_unix,
        CASE WHEN regexp_matches(o.v, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN o.v::DOUBLE END

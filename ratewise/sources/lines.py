@@ -100,15 +100,29 @@ def parse_literal_line(line: str) -> tuple[dict | None, str | None]:
         if not isinstance(v, kinds):
             return None, f"wrong type for {key}"
         if column == "hours":
-            v = float(v)
+            try:
+                v = float(v)
+            except OverflowError:
+                return None, f"out of range {key}"
             if math.isnan(v):
                 v = None
+        elif isinstance(v, str) and not _is_text(v):
+            return None, f"half a character in {key}"
         elif column == "found_funny" and not INT32_MIN <= v <= INT32_MAX:
             return None, f"out of range {key}"
         out[column] = v
     return out, None
 
 
+def _is_text(value: str) -> bool:
+    """Whether a string can be stored: an escape may name half of a surrogate pair."""
+    try:
+        value.encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _literal_batches(batches):
     names = [c for c, _, _ in LITERAL_FIELDS]
     for pdf in batches:
@@ -163,9 +177,11 @@ def parse_json_line(line: str) -> tuple[dict | None, str | None]:
     if rating is not None and (isinstance(rating, bool) or not isinstance(rating, int)
                                or not INT32_MIN <= rating <= INT32_MAX):
         return None, "rating is not an integer"
-    return {"user_id": _json_text(value.get("user_id")), "item_id": _json_text(value.get("book_id")),
-            "rating": rating, "review_text": _json_text(value.get("review_text")),
-            "date_added": _json_text(value.get("date_added"))}, None
+    fields = {column: _json_text(value.get(key)) for column, key in
+              (("user_id", "user_id"), ("item_id", "book_id"), ("review_text", "review_text"), ("date_added", "date_added"))}
+    if not all(_is_text(v) for v in fields.values() if v is not None):
+        return None, "half a character in a text"
+    return fields | {"rating": rating}, None
 
 
 def _json_batches(batches):
@@ -249,7 +265,7 @@ def read_keyvalue_records(lines: DataFrame, record_key: str = "review/time",
     positioned = with_global_position(tagged, ["file_name", "line_no"], "_pos")
     counted = running_sum(positioned.withColumn("_one", F.col("_is_rec").cast("long")), "_pos", "_one", "_seg")
     counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    records = counted.where(F.col("_is_rec") & F.col("_v").rlike(r"^[0-9]+$")) \
+    records = counted.where(F.col("_is_rec") & F.col("_v").rlike(INTEGER_PATTERN)) \
         .select("file_name", "line_no", F.col("_v").try_cast("bigint").alias("time_unix"),
                 (F.col("_seg") - 1).alias("_seg"))
     values = (counted.where(F.col("_is_val"))
