@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
@@ -34,7 +34,6 @@ SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAN
 # the rest; this bounds what tasks receive, and any order gives the same links.
 COMMON_SHINGLES = 1 << 17
 MOST_MATCHES = 8
-BUSY_POSTINGS = 16
 POSTING_COST, CANDIDATE_COST = 1.0, 20.0
 
 
@@ -71,7 +70,8 @@ def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
 def choose_prefix(own: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """A set's prefix in the common order, and the matches it asks for.
 
-    With ``k`` matches asked for, postings of total frequency f give at most f / k candidates.
+    With ``k`` matches asked for, postings of total frequency f give at most f / k candidates.  The
+    cost is that of partners of the same size, which meet in a shorter part of the prefix.
     """
     shared = -(-percent * len(own) // 100)
     shortest = len(own) - shared + 1
@@ -82,7 +82,8 @@ def choose_prefix(own: np.ndarray, common: np.ndarray, counts: np.ndarray, perce
             order = np.argsort(often, kind="stable")
             own, often = own[order], often[order]
             k = np.arange(1, min(MOST_MATCHES, shared) + 1)
-            load = np.cumsum(often)[shortest - 2 + k]
+            core = len(own) + 1 + -2 * percent * len(own) // (100 + percent)
+            load = np.cumsum(often)[core - 2 + k]
             need = int(np.argmin(POSTING_COST * (load + k) + CANDIDATE_COST * load / k)) + 1
             return own[:shortest - 1 + need], need
     return own[:shortest], 1
@@ -136,28 +137,26 @@ def _true_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: in
 def _open_pairs(sketches: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different components that their prefixes do not rule out.
 
-    With the smaller set, ``2t / (1 + t)`` of it must be shared, so a shorter ``core`` of its prefix
-    has to meet the larger one's prefix.  Shingles with many postings are only followed from cores.
+    A pair of m and n shingles must share ``percent * (m + n) / (100 + percent)``.  Where the k-th shared
+    shingle stands therefore leaves that many less k - 1 from there to the end of either set.  Edits of
+    one text that are not near enough fail this: the shingles they share follow too many of their own.
     """
     core = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + F.col("need")
     known = join_keys(sketches.where("node is not null"), found, "node", "left").select(
-        "node", "n_shingles", "need", core.alias("core"), (F.col("n_shingles") - F.size("prefix")).alias("rest"),
-        F.coalesce("component", "node").alias("component"), F.posexplode("prefix").alias("place", "token"))
-    open_tokens = materialize(known.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
-                              .where("a < b").select("token", (F.col("n") > BUSY_POSTINGS).alias("busy")), "tokens")
-    postings = join_keys(known, open_tokens, "token", "inner").withColumn("core", F.col("place") < F.col("core")).drop("place").distinct()
-    postings = materialize(postings.withColumn("skipped", F.sum((F.col("busy") & ~F.col("core")).cast("int")).over(Window.partitionBy("node"))), "postings")
-    a, b = postings.alias("a"), postings.alias("b")
+        "node", "n_shingles", "need", core.alias("core"), F.coalesce("component", "node").alias("component"),
+        F.posexplode("prefix").alias("place", "token"))
+    open_tokens = materialize(known.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+                              .where("a < b").select("token"), "tokens")
+    postings = materialize(join_keys(known, open_tokens, "token", "inner").distinct(), "postings")
+    a, b = postings.where(F.col("place") < F.col("core")).alias("a"), postings.alias("b")
     smaller = (F.col("a.n_shingles") < F.col("b.n_shingles")) | ((F.col("a.n_shingles") == F.col("b.n_shingles")) & (F.col("a.node") < F.col("b.node")))
-    pairs = (a.where("core or not busy").join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & smaller
-                                              & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles")))
-             .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
-             .agg(F.count("*").alias("matches"), F.first(F.least("a.need", "b.need")).alias("need"),
-                  F.first(F.col("a.skipped") + F.greatest("a.rest", "b.rest")).alias("rest"),
-                  F.first(F.col("a.n_shingles") + F.col("b.n_shingles")).alias("sizes")))
-    # Besides its matches a pair shares at most what was skipped and what follows the prefix that ends first.
-    most = F.col("matches") + F.col("rest")
-    return pairs.where((F.col("matches") >= F.col("need")) & ((100 + percent) * most >= percent * F.col("sizes"))).select("node", "other")
+    need = F.least("a.need", "b.need")
+    left = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))
+    enough = (100 + percent) * (left + need - 1) >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & smaller & enough)
+            .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
+            .agg(F.count("*").alias("matches"), F.first(need).alias("need"))
+            .where("matches >= need").select("node", "other"))
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

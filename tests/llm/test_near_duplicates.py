@@ -60,7 +60,6 @@ def test_components_equal_brute_force(spark, seed, monkeypatch):
     if seed == 3:  # without the links found through bands, the prefix join has to find every one
         calls = []
         monkeypatch.setattr(N, "_true_links", lambda *a, f=N._true_links: calls.append(1) or f(*a).where(str(len(calls) > 1)))
-    monkeypatch.setattr(N, "BUSY_POSTINGS", 3)
     rows = made_up_documents(seed)
     docs = spark.createDataFrame([(k, t, 1, "x") for k, t in rows], "doc_id long, text string, node int, component string")
     got = sorted((tuple(r) for r in N.near_duplicate_components(docs).collect()), key=str)
@@ -88,6 +87,19 @@ def test_prefix_join_finds_links_between_components(spark):
             assert len(np.intersect1d(chosen[i][0], chosen[j][0])) >= min(chosen[i][1], chosen[j][1])
 
 
+def test_edits_that_are_not_near_enough_give_no_candidates(spark, monkeypatch):
+    """Many strong edits of one made-up text: every pair shares most shingles, yet none has to be verified."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"{w}x{n}" if i in places else w for i, w in enumerate(base))
+             for n in range(60) for places in [set(rng.sample(range(0, 150, 5), 5))]]
+    seen = []
+    monkeypatch.setattr(N, "_open_pairs", lambda *a, f=N._open_pairs: seen.append(f(*a)) or seen[0])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in N.near_duplicate_components(docs).collect()}
+    assert got == {i: i for i in range(60)} and seen[0].count() == 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(edges, "node long, other long")).collect())
