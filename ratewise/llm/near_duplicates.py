@@ -67,7 +67,15 @@ def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
     return tokens[order], counts[order]
 
 
-def choose_prefix(own: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def text_counts(own: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Estimated number of texts that hold each shingle, 0 for those that few share."""
+    if not len(common):
+        return np.zeros(len(own))
+    place = np.minimum(np.searchsorted(common, own), len(common) - 1)
+    return np.where(common[place] == own, counts[place], 0.0)
+
+
+def choose_prefix(own: np.ndarray, often: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """A set's prefix in the common order, and the matches it asks for.
 
     With ``k`` matches asked for, postings of total frequency f give at most f / k candidates.  The
@@ -75,38 +83,36 @@ def choose_prefix(own: np.ndarray, common: np.ndarray, counts: np.ndarray, perce
     """
     shared = -(-percent * len(own) // 100)
     shortest = len(own) - shared + 1
-    if len(common):
-        place = np.minimum(np.searchsorted(common, own), len(common) - 1)
-        often = np.where(common[place] == own, counts[place], 0.0)
-        if often.any():
-            order = np.argsort(often, kind="stable")
-            own, often = own[order], often[order]
-            k = np.arange(1, min(MOST_MATCHES, shared) + 1)
-            core = len(own) + 1 + -2 * percent * len(own) // (100 + percent)
-            load = np.cumsum(often)[core - 2 + k]
-            need = int(np.argmin(POSTING_COST * (load + k) + CANDIDATE_COST * load / k)) + 1
-            return own[:shortest - 1 + need], need
+    if often.any():
+        order = np.argsort(often, kind="stable")
+        own, often = own[order], often[order]
+        k = np.arange(1, min(MOST_MATCHES, shared) + 1)
+        core = len(own) + 1 + -2 * percent * len(own) // (100 + percent)
+        load = np.cumsum(often)[core - 2 + k]
+        need = int(np.argmin(POSTING_COST * (load + k) + CANDIDATE_COST * load / k)) + 1
+        return own[:shortest - 1 + need], need
     return own[:shortest], 1
 
 
 def _sketch(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, bands, prefixes, needs = [], [], [], [], []
+            nodes, sizes, bands, prefixes, needs, typical = [], [], [], [], [], []
             for own in shingle_sets(batch.column(1), size):
                 sizes.append(len(own))
                 if not len(own):
-                    nodes.append(None), bands.append(None), prefixes.append(None), needs.append(None)
+                    nodes.append(None), bands.append(None), prefixes.append(None), needs.append(None), typical.append(None)
                     continue
                 least = np.array([(own * seed).min() for seed in SEEDS]).reshape(BANDS, BAND_ROWS)
                 keys = mix((mix(least) * SEEDS[:BAND_ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-                prefix, need = choose_prefix(own, common, counts, percent)
+                often = text_counts(own, common, counts)
+                prefix, need = choose_prefix(own, often, percent)
                 nodes.append(_node(own)), bands.append(keys.view(np.int64))
-                prefixes.append(prefix.view(np.int64)), needs.append(need)
+                prefixes.append(prefix.view(np.int64)), needs.append(need), typical.append(often.mean())
             longs = pa.list_(pa.int64())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, longs),
-                                   pa.array(prefixes, longs), pa.array(needs, pa.int32())],
-                                  ["id", "n_shingles", "node", "bands", "prefix", "need"])
+                                   pa.array(prefixes, longs), pa.array(needs, pa.int32()), pa.array(typical, pa.float64())],
+                                  ["id", "n_shingles", "node", "bands", "prefix", "need", "typical"])
     return sketch
 
 
@@ -176,10 +182,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     common, counts = common_shingles(docs.select("text"), shingle_words)
     sketches = materialize(docs.mapInArrow(
         _sketch(shingle_words, percent, common, counts),
-        f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, prefix array<long>, need int"), "sketches")
+        f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, prefix array<long>, need int, typical double"), "sketches")
 
-    banded = sketches.where("node is not null").select("node", F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
+    banded = sketches.where("node is not null").select("node", "typical", F.explode("bands").alias("band"))
+    # The pivot is the text whose shingles most others hold: edits are nearer to what they were made from than to each other.
+    pivots = (banded.groupBy("band").agg(F.max(F.struct("typical", "node"))["node"].alias("other"), F.min("node").alias("a"), F.max("node").alias("b"))
+              .where("a < b").select("band", "other"))
     near = _true_links(banded.join(pivots, "band").where("node <> other").select("node", "other").distinct(),
                        sketches, docs, shingle_words, percent)
     found = materialize(connected_components(near), "components")

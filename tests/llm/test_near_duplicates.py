@@ -79,7 +79,7 @@ def test_prefix_join_finds_links_between_components(spark):
     sets = [s for s in N.shingle_sets(pa.array([t for _, t in rows]), 5) if len(s)]
     tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
     common, often = tokens[counts > 2], counts[counts > 2].astype(float)
-    chosen = [N.choose_prefix(s, common, often, 80) for s in sets]
+    chosen = [N.choose_prefix(s, N.text_counts(s, common, often), 80) for s in sets]
     assert len({need for _, need in chosen}) > 1
     for i, j in itertools.combinations(range(len(sets)), 2):
         shared = len(np.intersect1d(sets[i], sets[j]))
