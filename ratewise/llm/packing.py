@@ -31,9 +31,6 @@ CACHED_WORDS = 500_000
 
 # Byte-level pre-tokenisers always cut before a lone space between two other characters.
 LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-# They also cut between Latin letters, a full stop or comma after them, and a line break.
-LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
-PLAIN_WORD = re.compile(f"( ?{LETTERS})([.,]?)(?:(\n)({LETTERS})([.,]?))?")
 TEXTS_AT_ONCE = 256
 
 
@@ -43,31 +40,38 @@ def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 
     Words between lone spaces encode independently of each other, so each distinct one
     is encoded once and remembered; the memory is emptied when it holds ``CACHED_WORDS``.
+    New words are encoded as one text.  A byte-level token has a character for each byte it
+    stands for, which tells where the tokens of each word end.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    n_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        n_bytes[number] = len(token)
     known: dict[str, bytes] = {}
 
-    def parts(word: str) -> tuple[str, ...]:
-        plain = PLAIN_WORD.fullmatch(word)
-        return plain.groups("") if plain else (word,)
+    def ids(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(words: set[str]) -> None:
-        missing = list({part for word in words for part in parts(word) if part not in known})
-        for part, found in zip(missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        for word in words:
-            if word not in known:
-                known[word] = b"".join([known[part] for part in parts(word)])
+        joined = [word for word in words if word[:1] == " " and not word[-1].isspace() and "\0" not in word]
+        found = ids("".join(joined))
+        ends = np.searchsorted(np.cumsum(n_bytes[found]), np.cumsum([len(word.encode()) for word in joined])) + 1
+        data, start = found.tobytes(), 0
+        for word, end in zip(joined, (4 * ends).tolist()):
+            known[word] = data[start:end]
+            start = end
+        for word in words.difference(joined):
+            known[word] = ids(word).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
         words = [LONE_SPACE.sub("\0 ", text).split("\0") if "\0" not in text else [text] for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        learn({word for own in words for word in own if word not in known})
-        return [b"".join([known[word] for word in own]) for own in words]
+        learn(set().union(*words).difference(known))
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
     return encode
 
