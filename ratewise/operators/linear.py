@@ -48,12 +48,6 @@ def gram_by(df: DataFrame, features: Column, label: Column, group: Column | None
     return out
 
 
-def merge(grams) -> Gram:
-    grams = list(grams)
-    return Gram(sum(g.xtx for g in grams), sum(g.xty for g in grams), sum(g.yty for g in grams),
-                sum(g.n for g in grams))
-
-
 def ridge_solve(g: Gram, alpha: float = 0.0, free: tuple[int, ...] = ()) -> np.ndarray:
     """argmin ||y - Xw||^2 + alpha ||w||^2, leaving the coordinates in ``free`` unpenalised.
 
@@ -63,10 +57,10 @@ def ridge_solve(g: Gram, alpha: float = 0.0, free: tuple[int, ...] = ()) -> np.n
     for i in free:
         pen[i] = 0.0
     a = g.xtx + np.diag(pen)
-    try:
+    scale = np.sqrt(np.where(np.diag(a) > 0, np.diag(a), 1.0))
+    if np.linalg.matrix_rank(a / np.outer(scale, scale), tol=1e-10, hermitian=True) == len(a):
         return np.linalg.solve(a, g.xty)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(a, g.xty, rcond=None)[0]
+    return np.linalg.lstsq(a, g.xty, rcond=1e-12)[0]
 
 
 def sse(g: Gram, w: np.ndarray) -> float:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+POSITION_BLOCK = 1 << 20
 
 
 def _default_partitions(df: DataFrame) -> int:
@@ -64,16 +65,17 @@ def with_group_position(df: DataFrame, groups: list[str], order: list[Column | s
         if size_name:
             out = out.withColumn(size_name, F.lit(df.count()))
         return out
-    positioned = with_global_position(df, [*groups, *order], "_rw_gp")
-    starts = positioned.groupBy(*groups).agg(F.min("_rw_gp").alias("_rw_start"),
-                                             F.count(F.lit(1)).alias("_rw_n"))
-    out = positioned.join(starts, [positioned[g].eqNullSafe(starts[g]) for g in groups])
-    for g in groups:
-        out = out.drop(starts[g])
-    out = out.withColumn(name, F.col("_rw_gp") - F.col("_rw_start"))
+    # Rows meet the start of their group by (block of positions, group), so that no task gets a whole hot group.
+    # The group is compared as a struct, in which nulls are equal.
+    positioned = (with_global_position(df, [*groups, *order], "_rw_gp")
+                  .withColumn("_rw_at", F.struct(F.floor(F.col("_rw_gp") / POSITION_BLOCK).alias("block"), F.struct(*groups).alias("group"))))
+    blocks = positioned.groupBy("_rw_at").agg(F.min("_rw_gp").alias("_rw_first"), F.count(F.lit(1)).alias("_rw_rows"))
+    whole = blocks.groupBy(F.col("_rw_at.group").alias("_rw_group")).agg(F.min("_rw_first").alias("_rw_start"), F.sum("_rw_rows").alias("_rw_n"))
+    starts = blocks.join(whole, F.col("_rw_at.group") == F.col("_rw_group")).select("_rw_at", "_rw_start", "_rw_n")
+    out = positioned.join(starts, "_rw_at").withColumn(name, F.col("_rw_gp") - F.col("_rw_start"))
     if size_name:
         out = out.withColumnRenamed("_rw_n", size_name)
-    return out.drop("_rw_gp", "_rw_start", "_rw_n")
+    return out.drop("_rw_at", "_rw_gp", "_rw_start", "_rw_n")
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
@@ -81,25 +83,22 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     """Linearly interpolated quantiles (position p*(n-1) of the sorted values) per group.
 
     Rows with a null value are ignored.  Returns ``groups + [p, quantile, n]``.
-    Exact and skew-proof: values are ranked with a range shuffle, and only the two
-    rows around each target position are joined back.
+    Exact: equal values are counted first, so that a value which most rows hold is one row of
+    the sort, and running sums of the counts tell which values stand at the wanted positions.
     """
-    vals = df.select(*groups, F.col(value).alias("_rw_v")).where(F.col("_rw_v").isNotNull())
-    positioned = with_global_position(vals, [*groups, "_rw_v"], "_rw_pos")
-    stats = positioned.groupBy(*groups).agg(F.min("_rw_pos").alias("_rw_start"),
-                                            F.count(F.lit(1)).alias("n"))
-    targets = (stats.select(*groups, "_rw_start", "n",
-                            F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias(prob_name))
-                    .withColumn("_rw_h", F.col(prob_name) * (F.col("n") - 1))
-                    .withColumn("_rw_lo", F.col("_rw_start") + F.floor("_rw_h"))
-                    .withColumn("_rw_hi", F.col("_rw_start") + F.ceil("_rw_h"))
-                    .withColumn("_rw_frac", F.col("_rw_h") - F.floor("_rw_h")))
-    at = positioned.select("_rw_pos", "_rw_v")
-    lo = at.select(F.col("_rw_pos").alias("_rw_lo"), F.col("_rw_v").alias("_rw_vlo"))
-    hi = at.select(F.col("_rw_pos").alias("_rw_hi"), F.col("_rw_v").alias("_rw_vhi"))
-    joined = targets.join(lo, "_rw_lo").join(hi, "_rw_hi")
-    q = F.col("_rw_vlo") + (F.col("_rw_vhi") - F.col("_rw_vlo")) * F.col("_rw_frac")
-    return joined.select(*groups, prob_name, q.alias(out_name), "n")
+    counts = (df.select(*groups, F.col(value).alias("_rw_v")).where(F.col("_rw_v").isNotNull())
+                .groupBy(*groups, "_rw_v").agg(F.count(F.lit(1)).alias("_rw_c")))
+    summed = (running_sum(counts, [*groups, "_rw_v"], "_rw_c", "_rw_end")
+              .withColumn("_rw_group", F.struct(F.lit(0).alias("all"), *groups)))
+    whole = summed.groupBy("_rw_group").agg(F.min(F.col("_rw_end") - F.col("_rw_c")).alias("_rw_start"), F.sum("_rw_c").alias("n"))
+    end = F.col("_rw_end") - F.col("_rw_start")
+    wanted = F.filter(F.array(*[F.lit(float(p)) for p in probs]), lambda p: (F.floor(p * (F.col("n") - 1)) < end)
+                      & (F.ceil(p * (F.col("n") - 1)) >= end - F.col("_rw_c")))
+    around = (summed.join(whole, "_rw_group").select(*groups, "_rw_v", "n", F.explode(wanted).alias(prob_name))
+              .groupBy(*groups, prob_name, "n").agg(F.min("_rw_v").alias("_rw_lo"), F.max("_rw_v").alias("_rw_hi")))
+    h = F.col(prob_name) * (F.col("n") - 1)
+    q = F.col("_rw_lo") + (F.col("_rw_hi") - F.col("_rw_lo")) * (h - F.floor(h))
+    return around.select(*groups, prob_name, q.alias(out_name), "n")
 
 
 BROADCAST_BYTES = 64 << 20
@@ -134,18 +133,19 @@ def scalar(df: DataFrame, column: str | None = None):
     return row[column] if column else row[0]
 
 
-def running_sum(df: DataFrame, pos: str, value: str, name: str,
+def running_sum(df: DataFrame, order: str | list[str], value: str, name: str,
                 partitions: int | None = None) -> DataFrame:
-    """Inclusive running sum of ``value`` in the order of the dense 0-based ``pos``.
+    """Inclusive running sum of ``value`` in the total order of the columns ``order``.
 
-    Rows are range-partitioned on ``pos``; each partition sums locally and adds the
+    Rows are range-partitioned on them; each partition sums locally and adds the
     total of all earlier partitions from a one-row-per-partition table.
     """
     n = partitions or _default_partitions(df)
-    ranged = (df.repartitionByRange(n, F.col(pos)).sortWithinPartitions(pos)
+    order = [order] if isinstance(order, str) else order
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_rs_part", F.spark_partition_id())
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    local = Window.partitionBy("_rs_part").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy("_rs_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     with_local = ranged.withColumn("_rs_local", F.sum(value).over(local))
     totals = ranged.groupBy("_rs_part").agg(F.sum(value).alias("_rs_tot"))
     offsets = totals.select(

@@ -20,49 +20,43 @@ TRADE_FIELDS = ["filed_at", "trade_date", "ticker", "company", "insider", "title
 
 
 class _RowCollector(HTMLParser):
-    """Collects the text of every cell of every <tr> that holds <td> cells."""
+    """Collects the text of every cell of every <tr>, rows in the order in which they begin.
 
-    def __init__(self, row_tag: str = "tr", cell_tag: str = "td"):
+    A table inside a cell has rows of its own; its text also counts to the cell around it.
+    """
+
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.row_tag, self.cell_tag = row_tag, cell_tag
-        self.rows: list[list[str]] = []
-        self._row: list[str] | None = None
+        self.rows: list[list[list[str]]] = []
+        self._row: list[list[str]] | None = None
         self._cell: list[str] | None = None
-
-    def _close_cell(self):
-        if self._cell is not None and self._row is not None:
-            self._row.append("".join(self._cell))
-        self._cell = None
-
-    def _close_row(self):
-        self._close_cell()
-        if self._row:
-            self.rows.append(self._row)
-        self._row = None
+        self._around: list[tuple[list[list[str]] | None, list[str] | None]] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag == self.row_tag:
-            self._close_row()
-            self._row = []
-        elif tag == self.cell_tag and self._row is not None:
-            self._close_cell()
+        if tag == "table":
+            self._around.append((self._row, self._cell))
+            self._row = self._cell = None
+        elif tag == "tr":
+            self._row, self._cell = [], None
+            self.rows.append(self._row)
+        elif tag == "td" and self._row is not None:
             self._cell = []
-        elif tag in ("th", "table", "tbody", "thead") and self._cell is not None:
-            self._close_cell()
+            self._row.append(self._cell)
+        elif tag in ("th", "tbody", "thead"):
+            self._cell = None
 
     def handle_endtag(self, tag):
-        if tag == self.cell_tag:
-            self._close_cell()
-        elif tag in (self.row_tag, "table", "tbody", "thead"):
-            self._close_row()
+        if tag == "td":
+            self._cell = None
+        elif tag in ("tr", "tbody", "thead"):
+            self._row = self._cell = None
+        elif tag == "table":
+            self._row, self._cell = self._around.pop() if self._around else (None, None)
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
-
-    def close(self):
-        super().close()
-        self._close_row()
+        for cell in (self._cell, *(cell for _, cell in self._around)):
+            if cell is not None:
+                cell.append(data)
 
 
 def table_rows(html: str, skip: int = 1, width: int = len(TRADE_FIELDS)) -> list[list[str | None]]:
@@ -71,8 +65,8 @@ def table_rows(html: str, skip: int = 1, width: int = len(TRADE_FIELDS)) -> list
     parser.feed(html or "")
     parser.close()
     out = []
-    for cells in parser.rows:
-        picked = [c.strip() for c in cells[skip:skip + width]]
+    for cells in filter(None, parser.rows):
+        picked = ["".join(c).strip() for c in cells[skip:skip + width]]
         out.append(picked + [None] * (width - len(picked)))
     return out
 
