@@ -23,21 +23,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den), F.lit(0.0))
 
 
-def confusion(scored: DataFrame, truth: str, predicted: str) -> DataFrame:
-    """One row: tp, tn, fp, fn, accuracy, always_positive and the balanced error rate."""
-    t, p = F.col(truth) == 1, F.col(predicted) == 1
-    counts = scored.agg(
-        F.count_if(t & p).alias("tp"), F.count_if(~t & ~p).alias("tn"),
-        F.count_if(~t & p).alias("fp"), F.count_if(t & ~p).alias("fn"))
-    n = F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")
-    return counts.select(
-        "tp", "tn", "fp", "fn",
-        ratio(F.col("tp") + F.col("tn"), n).alias("accuracy"),
-        ratio(F.col("tp") + F.col("fn"), n).alias("always_positive"),
-        ((ratio(F.col("fp"), F.col("fp") + F.col("tn"))
-          + ratio(F.col("fn"), F.col("fn") + F.col("tp"))) / 2).alias("ber"))
-
-
 def roc_auc(scored: DataFrame, truth: str, score: str) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting one half.
 
