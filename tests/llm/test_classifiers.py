@@ -36,6 +36,25 @@ def test_machine_learns_a_pair_of_terms():
     assert ((margin > 0) == labels).mean() > 0.99
 
 
+def test_texts_that_only_a_pair_of_words_makes_toxic(spark):
+    """Made-up texts: one ambiguous word is toxic beside any of 30 words that are common in clean texts."""
+    rng = np.random.default_rng(0)
+    beside, filler = [f"{a}o{b}" for a in "bdfgkl" for b in "mnprt"], [f"{a}{b}e{c}" for a in "bcdfgp" for b in "lr" for c in "mnpst"]
+
+    def texts(n):
+        for toxic in rng.random(n) < 0.01:
+            own = [beside[rng.integers(30)]] if toxic or rng.random() < 0.25 else []
+            if toxic or not own and rng.random() < 0.017:
+                own.append("zuk")
+            yield " ".join(rng.permutation(own + list(rng.choice(filler, 8)))), int(toxic)
+
+    model = T.learn_toxicity(spark.createDataFrame(list(texts(20_000)), "text string, label int"))
+    fresh = spark.createDataFrame([(*r, i) for i, r in enumerate(texts(20_000))], "text string, label int, doc_id long")
+    rows = T.score_toxicity(fresh, model).join(fresh, "doc_id").toPandas()
+    caught, false = ((rows["score"] >= 0.5)[rows["label"] == k].mean() for k in (1, 0))
+    assert caught > 0.8 and false < 0.005, (caught, false)
+
+
 def test_prior_of_a_known_mixture():
     rng = np.random.default_rng(0)
     good = lambda n: rng.normal(3, 1, n)
