@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.exact_duplicates import DigestIndex, drop_exact_duplicates
@@ -21,6 +21,14 @@ from ratewise.session import scratch_path
 from ratewise.tables import read_table
 
 
+def document_key(docs: DataFrame) -> Column:
+    """Tells documents apart that share an id: the id, null last, and a hash of the text.
+
+    It is unique once exact copies are gone.
+    """
+    return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any recognisable language: null, blank and letterless texts."""
     found = identify_languages(docs, learn_languages(docs))
@@ -35,18 +43,21 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id in each group linked by near-equal texts."""
-    found = near_duplicate_components(docs)
-    gone = materialize(found.where("doc_id <> component_id").select(F.col("doc_id").alias("near_id")).distinct(), "near")
-    return join_keys(docs, gone, docs["doc_id"] == gone["near_id"], "left_anti")
+    """Keep one document in each group linked by near-equal texts, that of least id.
+
+    Documents that share an id are judged each by its own text; a null id stays only if there is no other.
+    """
+    found = near_duplicate_components(docs.select(document_key(docs).alias("key"), "text"), "key")
+    gone = materialize(found.where("key <> component_id").select(F.col("key").alias("near_key")).distinct(), "near")
+    return join_keys(docs, gone, document_key(docs) == gone["near_key"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    drawn = balanced_copies(document_sizes(docs))
-    copies = drawn.groupBy(F.col("id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
+    drawn = balanced_copies(document_sizes(docs.select(document_key(docs).alias("key"), "text", "source"), "key"))
+    copies = drawn.groupBy(F.col("id").alias("mixed_key")).agg(F.max("copies").alias("copies"))
     copies = materialize(copies.where("copies > 0"), "copies")
-    mixed = join_keys(docs, copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]), "inner")
+    mixed = join_keys(docs, copies, document_key(docs) == copies["mixed_key"], "inner")
     return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
