@@ -19,7 +19,7 @@ from ratewise.llm.labels import about, id_fold, labelled_texts
 from ratewise.llm.words import shingles, slices, span_hashes, words
 from ratewise.tables import read_table
 
-# At most about so many trusted and unlabelled documents are learned from.
+# At most about so many trusted and unlabelled documents are learned from; the prior is counted over all unlabelled ones.
 MOST_TRUSTED, MOST_UNLABELLED = 10_000, 15_000
 LEVELS = 16
 
@@ -109,19 +109,48 @@ def minimise_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | No
     return state[:-1], float(state[-1])
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good text among unlabelled scores.
+def prior_cuts(trusted: np.ndarray) -> np.ndarray:
+    """Scores above which enough trusted text lies to compare shares."""
+    return np.quantile(trusted, np.linspace(0.005, 0.3, 40))
+
+
+def prior_above(trusted: np.ndarray, cuts: np.ndarray, above: np.ndarray) -> float:
+    """Share of good text, from the shares of unlabelled text at or above each cut.
 
     Above any score, unlabelled text has at least the prior times the share of trusted text there.
     The least ratio of the two shares, where enough trusted text lies above, is the estimate.
     """
-    cuts = np.quantile(trusted, np.linspace(0.005, 0.3, 40))
-    above = lambda x: (x[None, :] >= cuts[:, None]).mean(1)
-    return float(np.clip((above(unlabelled) / np.maximum(above(trusted), 1e-9)).min(), 0.05, 0.99))
+    return float(np.clip((above / np.maximum(share_above(trusted, cuts), 1e-9)).min(), 0.05, 0.99))
+
 
+def share_above(scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return (scores[None, :] >= cuts[:, None]).mean(1)
+
+
+def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good text among unlabelled scores."""
+    cuts = prior_cuts(trusted)
+    return prior_above(trusted, cuts, share_above(unlabelled, cuts))
 
-def learn_quality(trusted: DataFrame, unlabelled: DataFrame) -> QualityModel:
-    """Learn from bounded samples with a ``text`` column.  Without trusted or unlabelled text every score is the same."""
+
+def _count_above(edges: np.ndarray, halves: list[np.ndarray], cuts: np.ndarray):
+    """Texts at or above each cut, by the weights of either half, and all scores."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(cuts) + 1, np.int64)
+        for batch in batches:
+            levels = _levels(text_features(batch.column(0)), edges)
+            for weights in halves:
+                scores = np.sort(weights[levels].sum(1))
+                counts += np.append(len(scores) - np.searchsorted(scores, cuts, "left"), len(scores))
+        yield pa.record_batch([pa.array(np.arange(len(counts))), pa.array(counts)], ["cut", "n"])
+    return count
+
+
+def learn_quality(trusted: DataFrame, unlabelled: DataFrame, everything: DataFrame | None = None) -> QualityModel:
+    """Learn from bounded samples with a ``text`` column.  Without trusted or unlabelled text every score is the same.
+
+    The prior is that of ``everything``, the unlabelled texts of which ``unlabelled`` is a sample, if given.
+    """
     samples = trusted.select("text", F.lit(1).alias("label")).union(unlabelled.select("text", F.lit(0)))
     rows = samples.mapInArrow(_features, "label int, features array<double>").toPandas()
     width = len(FEATURES) * (LEVELS + 1)
@@ -131,11 +160,20 @@ def learn_quality(trusted: DataFrame, unlabelled: DataFrame) -> QualityModel:
     edges = np.quantile(features, np.linspace(0.01, 0.99, LEVELS), axis=0).T
     table = _one_hot(_levels(features, edges))
     # Scores of texts that were learned from would flatter the trusted ones, so each half is scored by the other.
+    halves = []
     scores, half = np.zeros(len(table)), np.random.default_rng(0).random(len(table)) < 0.5
     for part in (half, ~half):
         if (good & part).any() and (~good & part).any():
-            scores[~part] = table[~part] @ minimise_risk(table[good & part], table[~good & part], None, decay=1e-2)[0]
-    prior = estimate_prior(scores[good], scores[~good])
+            halves.append(minimise_risk(table[good & part], table[~good & part], None, decay=1e-2)[0])
+            scores[~part] = table[~part] @ halves[-1]
+    if everything is None or len(halves) < 2:
+        prior = estimate_prior(scores[good], scores[~good])
+    else:
+        # Equal scores may differ in the last digit, as they are summed in another order there.
+        cuts = prior_cuts(scores[good]) - 1e-9
+        counts = (everything.select("text").mapInArrow(_count_above(edges, halves, cuts), "cut long, n long")
+                  .groupBy("cut").agg(F.sum("n").alias("n")).orderBy("cut").toPandas()["n"].to_numpy(float))
+        prior = prior_above(scores[good], cuts, counts[:-1] / max(1, counts[-1]))
     return QualityModel(edges, *minimise_risk(table[good], table[~good], prior), prior)
 
 
@@ -161,6 +199,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     learned = id_fold("doc_id", 4) != 2
     trusted = labelled_texts(docs, labels.where(learned & (F.col("quality") == 1)), "quality", MOST_TRUSTED)
-    model = learn_quality(trusted, about(docs.where(learned), MOST_UNLABELLED, "doc_id"))
+    unlabelled = docs.where(learned)
+    model = learn_quality(trusted, about(unlabelled, MOST_UNLABELLED, "doc_id"), unlabelled)
     return score_quality(docs, model).select("doc_id", (id_fold("doc_id", 4) == 2).alias("held_out"), "score",
                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -61,6 +61,15 @@ def test_prior_of_a_known_mixture():
     assert abs(Q.estimate_prior(good(5000), np.concatenate([good(7000), rng.normal(-3, 1, 3000)])) - 0.7) < 0.03
 
 
+def test_prior_counts_all_unlabelled_texts(spark):
+    """Made-up texts: the sample is half good, all unlabelled texts are four fifths good."""
+    good = [(f"A plain sentence about day {i} and what the weather was like.",) for i in range(400)]
+    bad = [(f"$$$ {i} {i} ### BUY BUY BUY {i} %%%",) for i in range(400)]
+    table = lambda rows: spark.createDataFrame(rows, "text string")
+    model = Q.learn_quality(table(good), table(good[:200] + bad[:200]), table(good * 2 + bad[:200]))
+    assert abs(model.prior - 0.8) < 0.05, model.prior
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     samples = spark.createDataFrame([("you awful thing", 1), ("a fine day", 0), (None, 0), ("awful", 1), ("so awful", 1), ("fine", 0)] * 9, "text string, label int")
     for model, score in ((T.learn_toxicity(samples), T.score_toxicity), (T.learn_toxicity(samples.limit(0)), T.score_toxicity),
