@@ -30,7 +30,8 @@ LONGEST = 4
 LEAST = 30
 BEST = 2000
 COVERED_PERCENT = 80
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
+ROWS_AT_ONCE = 100_000
 
 # The bitmap has 16 bits for each frequent pair, within these bounds (2 ** 28 bits are 32 MB).  Above them it marks
 # more pairs wrongly, which costs time and changes no result.
@@ -146,7 +147,9 @@ def _hashed_counts(shard_bytes: int):
             hashes = _hashes(lang, words)
             for found in enumerate_phrases(codes, 2, lambda a, b: np.ones(len(a), bool)):
                 own = hashes[found.words[0]] if len(found.words) == 1 else _pair_hash(*(hashes[x] for x in found.words))
-                yield pa.record_batch([pa.array(own.view(np.int64)), pa.array(found.counts, pa.int64())], ["hash", "count"])
+                for at in range(0, len(own), ROWS_AT_ONCE):
+                    some = slice(at, at + ROWS_AT_ONCE)
+                    yield pa.record_batch([pa.array(own[some].view(np.int64)), pa.array(found.counts[some], pa.int64())], ["hash", "count"])
     return count
 
 
@@ -168,8 +171,10 @@ def _phrase_counts(shard_bytes: int, longest: int, marked):
                     yield _batch(lang, 0, pa.array([""]), np.array([counts.sum()]))
                     kept = is_marked(hashes[columns[0]])
                     counts, columns = counts[kept], [columns[0][kept]]
-                text = pc.binary_join_element_wise(*(words.take(pa.array(x)) for x in columns), b" ")
-                yield _batch(lang, length, text.cast(pa.string()), counts)
+                for at in range(0, len(counts), ROWS_AT_ONCE):
+                    some = slice(at, at + ROWS_AT_ONCE)
+                    text = pc.binary_join_element_wise(*(words.take(pa.array(x[some])) for x in columns), b" ")
+                    yield _batch(lang, length, text.cast(pa.string()), counts[some])
     return count
 
 
