@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("reviews", "tastings", "catalog", "members", "requests", "record_lines",
-          "trade_pages", "friend_edges", "lexicon", "genre_rules")
+          "trade_pages", "friend_edges", "play_log", "lexicon", "genre_rules")
 
 
 def run_sql(folder: str, sql: str) -> pd.DataFrame:

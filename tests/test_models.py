@@ -110,11 +110,32 @@ def test_centered_svd_equals_exact_rank_50(spark, sf001):
         assert got[(u, i)] == pytest.approx(want, abs=1e-3)
 
 
-def test_biased_mf_scores_every_valid_pair(spark, sf001):
+def test_biased_mf_beats_shrunk_biases(spark, sf001):
     _, valid = _dense_split(sf001)
-    got = M.biased_mf(spark, sf001, iters=3).toPandas()
+    got = M.biased_mf(spark, sf001).toPandas()
     assert len(got) == len(valid) and not got.duplicated(["user_id", "item_id"]).any()
     assert got.prediction.between(0, 5).all()
+    joined = got.merge(valid, on=["user_id", "item_id"])
+    report = {(r.model, r.true_rating): r.mse for r in R.rating_error_report(spark, sf001).collect()}
+    assert ((joined.prediction - joined.rating) ** 2).mean() < report["shrunk", None]
+
+
+def test_biased_mf_is_a_minimum_and_comes_back_from_disk(spark, tmp_path):
+    from ratewise.operators.factors import BiasedMFModel, fit_biased_mf
+    rng = np.random.default_rng(5)
+    p, q = rng.normal(size=(25, 2)), rng.normal(size=(15, 2))
+    cells = [(i, j, 3 + p[i] @ q[j] + 0.1 * i) for i in range(25) for j in range(15) if rng.random() < 0.8]
+    train = spark.createDataFrame([(f"u{i}", f"i{j}", float(v)) for i, j, v in cells], "user_id string, item_id string, rating double")
+    fit_biased_mf(train, 2, 0.5, 0.1, 20).save(f"{tmp_path}/mf")
+    model = BiasedMFModel.load(spark, f"{tmp_path}/mf")
+    users, items = ({r[0]: np.r_[r.bias, r.vec] for r in t.collect()} for t in (model.users, model.items))
+    for i in range(25):  # each member's parameters solve the penalised equations against the items' ones
+        own = [(items[f"i{b}"], v - model.mu) for a, b, v in cells if a == i]
+        z = np.array([np.r_[1, x[1:]] for x, _ in own])
+        t = np.array([v - x[0] for x, v in own])
+        assert np.linalg.solve(z.T @ z + np.diag([0.1, 0.5, 0.5]), z.T @ t) == pytest.approx(users[f"u{i}"], abs=0.05)
+    found = {(r.user_id, r.item_id): r.prediction for r in model.transform(train).collect()}
+    assert np.mean([(found[f"u{i}", f"i{j}"] - v) ** 2 for i, j, v in cells]) < 0.1
 
 
 def test_tasting_quality_solves_least_squares(spark, sf001):
