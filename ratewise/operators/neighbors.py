@@ -37,10 +37,28 @@ def item_cosine(train: DataFrame, items: DataFrame | None = None, value: str = "
     return sim.cosine(pairs, sim.norms(rows, "item_id", "_v"), "item_id")
 
 
-def expand_history(pairs: DataFrame, history: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """(user_id, item_id, j[, extra...]) for every history item j != item_id of the pair's user."""
+def expand_history(pairs: DataFrame, history: DataFrame, extra: list[str] | None = None, block: int = sim.DEFAULT_BLOCK) -> DataFrame:
+    """(user_id, item_id, j[, extra...]) for every history item j != item_id of the pair's user.
+
+    A long history is dealt into blocks, so that a member with much of the log isn't one task's work.
+    """
     h = history.select("user_id", F.col("item_id").alias("j"), *(extra or []))
-    return pairs.select("user_id", "item_id").join(h, "user_id").where(F.col("j") != F.col("item_id"))
+    blocks = h.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    h = entity_join(h, blocks, "user_id").withColumn("_block", F.pmod(F.xxhash64("j"), F.col("_blocks")).cast("int")).drop("_blocks")
+    asked = entity_join(pairs.select("user_id", "item_id"), blocks, "user_id", "inner").select(
+        "user_id", "item_id", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    return asked.join(h, ["user_id", "_block"]).where(F.col("j") != F.col("item_id")).drop("_block")
+
+
+def nearest_in_history(pairs: DataFrame, history: DataFrame, sims: DataFrame, extra: list[str], k: int) -> DataFrame:
+    """(user_id, item_id, j, extra..., sim): of each pair's user, the ``k`` other history items most similar to the pair's item.
+
+    ``sims`` has a, b and sim; only similarities above 0 count, ties go to the smaller item id.
+    """
+    near = sims.where(F.col("sim") > 0).select(F.col("a").alias("item_id"), F.col("b").alias("j"), "sim")
+    found = expand_history(pairs, history, extra).join(near, ["item_id", "j"])
+    w = Window.partitionBy("user_id", "item_id").orderBy(F.desc(F.round("sim", RANK_DIGITS)), F.asc("j"))
+    return found.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
 def history_similarity(pairs: DataFrame, history: DataFrame) -> DataFrame:

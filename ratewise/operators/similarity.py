@@ -32,8 +32,8 @@ def cooccurrence(rows: DataFrame, key: str, member: str, value: str | None = Non
                  include_self: bool = False, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pairs of ``member`` values sharing a ``key`` (rows unique on (key, member)).
 
-    Returns (a, b, n_common[, dot]) where ``dot`` sums value_a * value_b over the
-    shared keys.  With ``ordered`` only a < b is kept; otherwise both directions.
+    Returns (a, b, n_common[, dot, squares_a, squares_b]) where ``dot`` sums value_a * value_b over the
+    shared keys, and ``squares_a`` and ``squares_b`` the squares of either value.  With ``ordered`` only a < b is kept; otherwise both directions.
     ``left_members`` (one column named like ``member``) restricts side a, which
     cuts the work when only some members are asked about.
     """
@@ -56,7 +56,8 @@ def cooccurrence(rows: DataFrame, key: str, member: str, value: str | None = Non
         pairs = pairs.where(F.col("a") != F.col("b"))
     aggs = [F.count(F.lit(1)).alias("n_common")]
     if value:
-        aggs.append(F.sum(F.col("_va") * F.col("_vb")).alias("dot"))
+        aggs += [F.sum(F.col("_va") * F.col("_vb")).alias("dot"), F.sum(F.col("_va") * F.col("_va")).alias("squares_a"),
+                 F.sum(F.col("_vb") * F.col("_vb")).alias("squares_b")]
     return pairs.groupBy("a", "b").agg(*aggs)
 
 
