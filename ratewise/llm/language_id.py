@@ -121,8 +121,13 @@ def best_paths(scores: np.ndarray, by_text: np.ndarray, cost: float) -> np.ndarr
     return label
 
 
-def _has_letter(data: np.ndarray) -> bool:
-    return any(c.isalpha() for c in data.tobytes().decode())
+def _with_letters(piece: Slice) -> np.ndarray:
+    """Which texts hold a letter of any script; only those without a-z are decoded."""
+    ascii_letters = np.concatenate([[0], np.cumsum(SCRIPTS[piece.data] * (piece.data < 128))])
+    found = np.diff(ascii_letters[piece.offsets]) > 0
+    for k in np.flatnonzero(~found):
+        found[k] = any(c.isalpha() for c in piece.data[piece.offsets[k]:piece.offsets[k + 1]].tobytes().decode())
+    return found
 
 
 def _label(model: LanguageModel, cost: float):
@@ -143,7 +148,11 @@ def _label_slice(piece: Slice, model: LanguageModel, cost: float):
     """Language, share of the text in it, and the spans (text offsets into flat columns)."""
     starts, ends = _spans(piece)
     scripts = np.bitwise_or.reduceat(SCRIPTS[piece.data], starts) if len(starts) else np.zeros(0, np.uint16)
-    starts, ends, scripts = starts[scripts > 0], ends[scripts > 0], scripts[scripts > 0]
+    # Words without a known script count only where a text has no others, and none where it has no letter.
+    text_of, n_texts = np.searchsorted(piece.offsets, starts, "right") - 1, len(piece.offsets) - 1
+    known = np.bincount(text_of[scripts > 0], minlength=n_texts) > 0
+    kept = _with_letters(piece)[text_of] & ((scripts > 0) | ~known[text_of])
+    starts, ends, scripts = starts[kept], ends[kept], scripts[kept]
     by_text, grams = np.searchsorted(starts, piece.offsets), _trigrams(piece)
     scores = np.empty((len(starts), len(model.languages)), np.float32)
     for k in range(len(model.languages)):
@@ -156,13 +165,8 @@ def _label_slice(piece: Slice, model: LanguageModel, cost: float):
     shares = np.zeros((len(piece.offsets) - 1, len(model.languages)))
     np.add.at(shares, (texts, labels), width)
     total, top = shares.sum(1), shares.argmax(1)
-    prior = int(np.argmax(model.scripts > 0)) if len(model.languages) else 0
-    names, values = [], []
-    for k, (a, b) in enumerate(zip(piece.offsets[:-1], piece.offsets[1:])):
-        if total[k]:
-            names.append(model.languages[top[k]]), values.append(shares[k, top[k]] / total[k])
-        else:
-            names.append(model.languages[prior] if _has_letter(piece.data[a:b]) else UNKNOWN), values.append(0.0)
+    names = [model.languages[t] if n else UNKNOWN for t, n in zip(top, total)]
+    values = shares[np.arange(n_texts), top] / np.maximum(total, 1)
     first = np.flatnonzero(np.concatenate([[True], (labels[1:] != labels[:-1]) | (texts[1:] != texts[:-1])])) if len(labels) else np.zeros(0, np.int64)
     last = np.append(first[1:], len(labels))[:len(first)] - 1
     points = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80)])

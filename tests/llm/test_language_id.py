@@ -39,3 +39,12 @@ def test_spans_of_mixed_text(spark, sf001, odd_documents, no_documents):
     assert all(r.language in model.languages for r in odd if r.doc_id in (1, 2, 5, 8))
     assert L.identify_languages(no_documents, model).collect() == []
     assert L.identify_languages(odd_documents.where("text is null"), L.learn_languages(docs.limit(0))).first().language == "und"
+
+
+def test_only_letters_have_a_language(spark, sf001):
+    model = L.learn_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
+    texts = ["\u3001\u3002", "\u00d7", "\u0661\u0662\u0663", "12 34", "\U0001f600", "\u00aa", "\U00010330", "\u0661 \u00e9t\u00e9", "x"]
+    found = L.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    for text, r in zip(texts, found):
+        assert (r.language == "und") == (not any(c.isalpha() for c in text)) and 0 <= r.score <= 1
+        assert bool(r.spans) == (r.language != "und")
