@@ -16,6 +16,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.ranking import with_global_position
+from ratewise.tables import written
+
 BINS = 32
 
 
@@ -128,3 +131,33 @@ def fit_monotone_boosting(rows: DataFrame, features: list[str], rising: list[str
             break
         model.trees.append(tree)
     return model
+
+
+def permutation_importance(model: MonotoneBoosting, rows: DataFrame, key: list[str], label: str, repeats: int = 5, seed: int = 42) -> list[tuple[str, float, float]]:
+    """How much the mean squared error grows when one feature's values change places: (feature, mean, deviation) over ``repeats`` shuffles.
+
+    A shuffle pairs the rows in the order of ``key`` with the same rows in the order of a hash; one pass gives the errors
+    of all features.
+    """
+    names = model.features
+    own = written(with_global_position(rows.select(*key, *names, F.col(label).cast("double").alias("_label")), key, "_at"), "importance-rows")
+
+    def errors(batches):
+        total = np.zeros(len(names) + 2)
+        for pdf in batches:
+            bins, y = model.bins(pdf), pdf["_label"].to_numpy()
+            other = model.bins(pdf[[f"_{c}" for c in names]].rename(columns=lambda c: c[1:]))
+            total[:2] += len(pdf), ((model.predict(bins) - y) ** 2).sum()
+            for k in range(len(names)):
+                changed = bins.copy()
+                changed[:, k] = other[:, k]
+                total[k + 2] += ((model.predict(changed) - y) ** 2).sum()
+        yield pd.DataFrame({"part": [total]})
+
+    grown = []
+    for turn in range(repeats):
+        hashed = own.select(*key, F.xxhash64(F.lit(seed), F.lit(turn), *key).alias("_h"), *[F.col(c).alias(f"_{c}") for c in names])
+        donors = with_global_position(hashed, ["_h", *key], "_at").drop("_h", *key)
+        sums = own.join(donors, "_at").mapInPandas(errors, "part array<double>").agg(Summarizer.sum(array_to_vector("part"))).first()[0].toArray()
+        grown.append((sums[2:] - sums[1]) / max(sums[0], 1))
+    return [(name, float(m), float(d)) for name, m, d in zip(names, np.mean(grown, axis=0), np.std(grown, axis=0))]

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from ratewise.operators.boosting import fit_monotone_boosting
+from ratewise.operators.boosting import fit_monotone_boosting, permutation_importance
 
 
 def test_predictions_never_fall_with_rising_features(spark):
@@ -31,3 +31,12 @@ def test_play_time_beats_the_mean(spark, sf001):
     from ratewise.plans.stacking import monotone_boosting
     found = monotone_boosting(spark, sf001).toPandas()
     assert len(found) > 300 and ((found.prediction - found.label) ** 2).mean() < ((found["mean"] - found.label) ** 2).mean()
+
+
+def test_importance_follows_what_a_feature_does(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(1200, 3))
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(1200), "a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": 3 * x[:, 0] + x[:, 1]}))
+    model = fit_monotone_boosting(df, ["a", "b", "c"], [], "y")
+    found = {name: mean for name, mean, _ in permutation_importance(model, df, ["id"], "y", 3)}
+    assert 12 < found["a"] < 24 and 0.5 < found["b"] < 4 and abs(found["c"]) < 0.1  # twice the variance that each explains
