@@ -31,6 +31,7 @@ CACHED_WORDS = 500_000
 
 # Byte-level pre-tokenisers always cut before a lone space between two other characters.
 LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+DOUBLE_SPACE = re.compile(r"\s\s")
 TEXTS_AT_ONCE = 256
 
 
@@ -56,18 +57,28 @@ def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(words: set[str]) -> None:
-        joined = [word for word in words if word[:1] == " " and not word[-1].isspace() and "\0" not in word]
-        found = ids("".join(joined))
-        ends = np.searchsorted(np.cumsum(n_bytes[found]), np.cumsum([len(word.encode()) for word in joined])) + 1
-        data, start = found.tobytes(), 0
-        for word, end in zip(joined, (4 * ends).tolist()):
-            known[word] = data[start:end]
-            start = end
-        for word in words.difference(joined):
+        single = {word for word in words if not word or word[-1].isspace() or (word[0] != " " and word[0].isspace()) or "\0" in word}
+        for begin in (" ", "\n"):  # a word without its own space follows a line break, whose token is then left out
+            joined = [word for word in words.difference(single) if (word[0] == " ") == (begin == " ")]
+            extra = int(begin != " ")
+            found = ids("".join(joined) if begin == " " else "".join(begin + word for word in joined))
+            ends = np.searchsorted(np.cumsum(n_bytes[found]), np.cumsum([len(word.encode()) + extra for word in joined])) + 1
+            data, start = found.tobytes(), 0
+            for word, end in zip(joined, (4 * ends).tolist()):
+                known[word] = data[start + 4 * extra:end]
+                start = end
+        for word in single:
             known[word] = ids(word).tobytes()
 
+    def cut(text: str) -> list[str]:
+        if "\0" in text:
+            return [text]
+        if DOUBLE_SPACE.search(text):
+            return LONE_SPACE.sub("\0 ", text).split("\0")
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")  # lone line breaks are tokens of their own
+
     def encode(texts: list[str]) -> list[bytes]:
-        words = [LONE_SPACE.sub("\0 ", text).split("\0") if "\0" not in text else [text] for text in texts]
+        words = list(map(cut, texts))
         if len(known) > CACHED_WORDS:
             known.clear()
         learn(set().union(*words).difference(known))
