@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratewise.llm.words import Slice, running_sums, slices, span_hashes
+from ratewise.llm.words import BYTE_CODES, Slice, slices, span_hashes
 
 LEAST, USUAL, MOST = 32, 64, 256
 EARLY_BITS, LATE_BITS = np.uint32(0xFE000000), np.uint32(0xF0000000)  # seven bits, then four
@@ -50,7 +50,7 @@ def text_fingerprints(column: pa.Array) -> Iterator[str]:
         starts = np.array(found, np.int64)
         stops = np.append(starts[1:], len(piece.data))[:len(starts)]
         chunks = np.zeros(len(starts), CHUNK)
-        hashes = span_hashes(running_sums(piece.data), starts, stops) >> np.uint64(32)
+        hashes = span_hashes(piece.data, starts, stops, BYTE_CODES) >> np.uint64(32)
         owners = np.repeat(np.arange(len(by_text) - 1, dtype=np.uint64), np.diff(by_text))
         order = np.argsort(owners << np.uint64(32) | hashes)
         chunks["digest"], chunks["length"] = hashes[order], (stops - starts)[order]

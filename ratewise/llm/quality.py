@@ -59,7 +59,7 @@ def text_features(column: pa.Array) -> np.ndarray:
         breaks[piece.offsets] = True
         breaks[1:] |= BREAK[piece.data]
         starts = np.flatnonzero(breaks[:-1])
-        lines = span_hashes(found.sums, starts, np.append(starts[1:], len(piece.data))[:len(starts)])
+        lines = span_hashes(piece.data, starts, np.append(starts[1:], len(piece.data))[:len(starts)])
         out.append(np.stack([
             count(UPPER) / size, count(DIGIT) / size, count(SYMBOL) / size, np.diff(widths[found.by_text]) / some,
             number / (count(BREAK) + 1), _distinct(found.hashes, found.by_text), _distinct(*shingles(found, 3)),

@@ -52,7 +52,7 @@ def text_terms(column: pa.Array) -> Iterator[np.ndarray]:
         for size in BEGINNINGS:
             longer = found.ends - found.starts > size
             starts = found.starts[longer]
-            hashes.append(span_hashes(found.sums, starts, starts + size) + np.uint64(size))
+            hashes.append(span_hashes(piece.data, starts, starts + size) + np.uint64(size))
             owners.append(texts[longer])
         keys = np.concatenate(owners) << TERM_BITS | (np.concatenate(hashes) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
         keys = np.unique(keys)
