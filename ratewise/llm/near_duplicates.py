@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
@@ -95,24 +95,29 @@ def choose_prefix(own: np.ndarray, often: np.ndarray, percent: int) -> tuple[np.
 
 
 def _sketch(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
+    """Size and node of every text; bands and prefix only once for equal sets of a task."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            nodes, sizes, bands, prefixes, needs, typical = [], [], [], [], [], []
+            nodes, sizes, bands, prefixes, rare, needs, typical = [], [], [], [], [], [], []
             for own in shingle_sets(batch.column(1), size):
                 sizes.append(len(own))
-                if not len(own):
-                    nodes.append(None), bands.append(None), prefixes.append(None), needs.append(None), typical.append(None)
+                node = _node(own) if len(own) else None
+                if node is None or node in seen:
+                    nodes.append(node), bands.append(None), prefixes.append(None), rare.append(None), needs.append(None), typical.append(None)
                     continue
+                seen.add(node)
                 least = np.array([(own * seed).min() for seed in SEEDS]).reshape(BANDS, BAND_ROWS)
                 keys = mix((mix(least) * SEEDS[:BAND_ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 often = text_counts(own, common, counts)
                 prefix, need = choose_prefix(own, often, percent)
-                nodes.append(_node(own)), bands.append(keys.view(np.int64))
+                nodes.append(node), bands.append(keys.view(np.int64))
                 prefixes.append(prefix.view(np.int64)), needs.append(need), typical.append(often.mean())
+                rare.append(min(len(prefix), int((often == 0).sum())))
             longs = pa.list_(pa.int64())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, longs),
-                                   pa.array(prefixes, longs), pa.array(needs, pa.int32()), pa.array(typical, pa.float64())],
-                                  ["id", "n_shingles", "node", "bands", "prefix", "need", "typical"])
+                                   pa.array(prefixes, longs), pa.array(rare, pa.int32()), pa.array(needs, pa.int32()), pa.array(typical, pa.float64())],
+                                  ["id", "n_shingles", "node", "bands", "prefix", "rare", "need", "typical"])
     return sketch
 
 
@@ -140,6 +145,21 @@ def _true_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: in
                        .select("node", "other").distinct(), "links")
 
 
+def _open_postings(known: DataFrame) -> DataFrame:
+    """Postings of the shingles that nodes of different components hold in their prefixes.
+
+    Rare shingles have short groups, so that one shuffle gathers, tests and tells apart their postings.  Groups of
+    common ones may be long: they are reduced before the shuffle, and there are at most ``COMMON_SHINGLES`` of them.
+    """
+    own = Window.partitionBy("token")
+    rare = (known.where("place < rare").withColumns({"least": F.min("component").over(own), "greatest": F.max("component").over(own)})
+            .where("least < greatest").drop("least", "greatest").dropDuplicates(["token", "node"]))
+    common = known.where("place >= rare")
+    shared = common.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).where("least < greatest").select("token")
+    common = common.join(F.broadcast(shared), "token").select(known.columns).dropDuplicates(["token", "node"])
+    return materialize(rare.union(common).drop("rare"), "postings")
+
+
 def _open_pairs(sketches: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different components that their prefixes do not rule out.
 
@@ -147,18 +167,16 @@ def _open_pairs(sketches: DataFrame, found: DataFrame, percent: int) -> DataFram
     shingle stands therefore leaves that many less k - 1 from there to the end of either set.  Edits of
     one text that are not near enough fail this: the shingles they share follow too many of their own.
     """
-    core = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + F.col("need")
-    known = join_keys(sketches.where("node is not null"), found, "node", "left").select(
-        "node", "n_shingles", "need", core.alias("core"), F.coalesce("component", "node").alias("component"),
+    known = join_keys(sketches.where("prefix is not null"), found, "node", "left").select(
+        "node", F.col("n_shingles").cast("int"), "need", "rare", F.coalesce("component", "node").alias("component"),
         F.posexplode("prefix").alias("place", "token"))
-    open_tokens = materialize(known.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-                              .where("a < b").select("token"), "tokens")
-    postings = materialize(join_keys(known, open_tokens, "token", "inner").distinct(), "postings")
-    a, b = postings.where(F.col("place") < F.col("core")).alias("a"), postings.alias("b")
+    postings = _open_postings(known)
+    core = F.col("a.n_shingles") - F.ceil(2 * percent * F.col("a.n_shingles") / (100 + percent)) + F.col("a.need")
+    a, b = postings.alias("a").where(F.col("a.place") < core), postings.alias("b")
     smaller = (F.col("a.n_shingles") < F.col("b.n_shingles")) | ((F.col("a.n_shingles") == F.col("b.n_shingles")) & (F.col("a.node") < F.col("b.node")))
     need = F.least("a.need", "b.need")
     left = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))
-    enough = (100 + percent) * (left + need - 1) >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    enough = (100 + percent) * (left + need - 1).cast("long") >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles")).cast("long")
     return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & smaller & enough)
             .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
             .agg(F.count("*").alias("matches"), F.first(need).alias("need"))
@@ -182,7 +200,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     common, counts = common_shingles(docs.select("text"), shingle_words)
     sketches = materialize(docs.mapInArrow(
         _sketch(shingle_words, percent, common, counts),
-        f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, prefix array<long>, need int, typical double"), "sketches")
+        f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, prefix array<long>, rare int, need int, typical double"), "sketches")
 
     banded = sketches.where("node is not null").select("node", "typical", F.explode("bands").alias("band"))
     # The pivot is the text whose shingles most others hold: edits are nearer to what they were made from than to each other.
