@@ -121,28 +121,39 @@ def _sketch(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
     return sketch
 
 
-def _sets(size: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _named(size: int):
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [own for own in shingle_sets(batch.column(0), size) if len(own)]
-            yield pa.record_batch([pa.array([_node(own) for own in found], pa.int64()),
-                                   pa.array([own.view(np.int64) for own in found], pa.list_(pa.int64()))], ["node", "members"])
-    return sets
+            nodes = [_node(own) if len(own) else None for own in shingle_sets(batch.column(0), size)]
+            yield pa.record_batch([pa.array(nodes, pa.int64()), batch.column(0)], ["node", "text"])
+    return named
+
+
+def _near(size: int, percent: int):
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for own, other in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size)):
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                kept.append(100 * shared >= percent * (len(own) + len(other) - shared))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+    return near
 
 
 def _true_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs of nodes whose whole shingle sets overlap enough."""
+    """Keep the pairs of nodes whose whole shingle sets overlap enough.
+
+    Texts are shuffled, not their sets, which take more than twice the room.
+    """
     pairs = materialize(pairs, "candidates")
     ends = pairs.select("node").union(pairs.select("other")).distinct()
     holders = materialize(sketches.select("id", "node").join(ends, "node", "left_semi").groupBy("node").agg(F.min("id").alias("holder"))
                           .select("holder").distinct(), "holders")
     held = join_keys(docs, holders, docs["id"].eqNullSafe(holders["holder"]), "left_semi")
-    sets = held.select("text").mapInArrow(_sets(size), "node long, members array<long>")
-    both = (pairs.join(sets, "node").withColumnRenamed("members", "own")
-            .join(sets.withColumnRenamed("node", "other"), "other")
-            .withColumn("shared", F.size(F.array_intersect("own", "members"))))
-    return materialize(both.where(100 * F.col("shared") >= percent * (F.size("own") + F.size("members") - F.col("shared")))
-                       .select("node", "other").distinct(), "links")
+    texts = held.select("text").mapInArrow(_named(size), "node long, text string")
+    both = (pairs.join(texts.withColumnRenamed("text", "own"), "node")
+            .join(texts.withColumnRenamed("node", "other"), "other").select("node", "other", "own", "text"))
+    return materialize(both.mapInArrow(_near(size, percent), "node long, other long").distinct(), "links")
 
 
 def _open_postings(known: DataFrame) -> DataFrame:
@@ -152,12 +163,12 @@ def _open_postings(known: DataFrame) -> DataFrame:
     common ones may be long: they are reduced before the shuffle, and there are at most ``COMMON_SHINGLES`` of them.
     """
     own = Window.partitionBy("token")
-    rare = (known.where("place < rare").withColumns({"least": F.min("component").over(own), "greatest": F.max("component").over(own)})
+    rare = (known.where("place < rare").drop("rare").withColumns({"least": F.min("component").over(own), "greatest": F.max("component").over(own)})
             .where("least < greatest").drop("least", "greatest").dropDuplicates(["token", "node"]))
     common = known.where("place >= rare")
     shared = common.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).where("least < greatest").select("token")
-    common = common.join(F.broadcast(shared), "token").select(known.columns).dropDuplicates(["token", "node"])
-    return materialize(rare.union(common).drop("rare"), "postings")
+    common = common.join(F.broadcast(shared), "token").select(rare.columns).dropDuplicates(["token", "node"])
+    return materialize(rare.union(common), "postings")
 
 
 def _open_pairs(sketches: DataFrame, found: DataFrame, percent: int) -> DataFrame:
