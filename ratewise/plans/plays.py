@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def recommend_items_job(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     An item counts for the member's items that have it among their ten most similar ones.
     """
     history = written(review_history(spark, folder), "history")
-    near = written(nb.most_similar(nb.item_jaccard(history), history.select("item_id").distinct(), k), "similar-items")
+    near = written(nb.most_similar(history, k=k), "similar-items")
     hinted = entity_hints(history, near).groupBy("user_id", "item_id").agg(F.sum("sim").alias("score"))
     new = hinted.join(history, ["user_id", "item_id"], "left_anti")
     best = nb.top_k(new, "user_id", [F.desc(F.round("score", nb.RANK_DIGITS)), F.desc("item_id")], k)
@@ -58,12 +59,13 @@ def pearson_baseline_knn(spark: SparkSession, folder: str, k: int = 40, shrinkag
     model = fit_shrunk_bias(train)
     rows = written(model.transform(train).select("user_id", "item_id", (F.col("rating") - F.col("shrunk")).alias("e")), "deviations")
     asked = valid.select("user_id", "item_id")
-    common = sim.cooccurrence(rows, "user_id", "item_id", "e", asked.select("item_id").distinct(), ordered=False)
-    correlation = F.try_divide(F.col("dot"), F.sqrt(F.col("squares_a") * F.col("squares_b")))
-    sims = common.select("a", "b", (correlation * (F.col("n_common") - 1) / (F.col("n_common") - 1 + shrinkage)).alias("sim"))
-    near = nb.nearest_in_history(asked, rows, sims, ["e"], k)
-    moved = near.groupBy("user_id", "item_id").agg((F.sum(F.col("sim") * F.col("e")) / F.sum("sim")).alias("move"))
-    out = model.transform(asked).join(moved, ["user_id", "item_id"], "left")
+
+    def nearness(pairs: sim.Common) -> np.ndarray:
+        size = np.sqrt(pairs.squares_a * pairs.squares_b)
+        return np.divide(pairs.dot, size, out=np.zeros(len(size)), where=size > 0) * (pairs.n - 1) / (pairs.n - 1 + shrinkage)
+
+    near = nb.history_scores(asked, nb.item_links(rows, "e"), nearness, k)
+    out = model.transform(written(near.select("user_id", "item_id", (F.col("weighted") / F.col("total")).alias("move")), "moves"))
     score = F.col("shrunk") + F.coalesce("move", F.lit(0.0))
     return out.select("user_id", "item_id", F.least(F.greatest(score, F.lit(0.0)), F.lit(5.0)).alias("prediction"))
 
@@ -76,14 +78,8 @@ def residual_knn(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     model = fit_shrunk_bias(train, 0.0, 0.0, "y")
     rows = written(model.transform(train).select("user_id", "item_id", (F.col("y") - F.col("shrunk")).alias("e")), "residuals")
     asked = valid.select("user_id", "item_id")
-    common = sim.cooccurrence(rows, "user_id", "item_id", left_members=asked.select("item_id").distinct(), ordered=False)
-    degree = sim.degrees(rows, "item_id")
-    for side in ("a", "b"):
-        common = entity_join(common, degree.select(F.col("item_id").alias(side), F.col("deg").alias(f"n_{side}")), side)
-    either = F.col("n_a") + F.col("n_b") - F.col("n_common")
-    near = nb.nearest_in_history(asked, rows, common.select("a", "b", (F.col("n_common") / (either + 10)).alias("sim")), ["e"], k)
-    moved = near.groupBy("user_id", "item_id").agg((F.sum(F.col("sim") * F.col("e")) / F.sum("sim")).alias("move"), F.count(F.lit(1)).alias("n"))
-    out = model.transform(asked).join(moved, ["user_id", "item_id"], "left")
+    near = nb.history_scores(asked, nb.item_links(rows, "e"), lambda pairs: pairs.n / (pairs.weight_a + pairs.weight_b - pairs.n + 10), k)
+    out = model.transform(written(near.select("user_id", "item_id", (F.col("weighted") / F.col("total")).alias("move"), "n"), "moves"))
     return out.select("user_id", "item_id", F.greatest(F.col("shrunk") + F.coalesce("move", F.lit(0.0)), F.lit(0.0)).alias("prediction"),
                       F.coalesce("n", F.lit(0)).cast("int").alias("n_neighbors"))
 
@@ -101,9 +97,7 @@ def sampled_ranking_metrics(spark: SparkSession, folder: str, draws: int = 50, s
     unplayed = entity_join(drawn, items, "at", "inner").select("user_id", "item_id").join(pairs, ["user_id", "item_id"], "left_anti")
     asked = written(valid.withColumn("played", F.lit(1)).unionByName(unplayed.withColumn("played", F.lit(0))), "candidates")
 
-    sims = nb.item_jaccard(train, asked.select("item_id").distinct()).select(F.col("a").alias("item_id"), F.col("b").alias("j"), "sim")
-    sums = nb.expand_history(asked, train).join(sims, ["item_id", "j"]).groupBy("user_id", "item_id").agg(F.sum("sim").alias("score"))
-    scored = asked.join(sums, ["user_id", "item_id"], "left").withColumn("score", F.round(F.coalesce("score", F.lit(0.0)), nb.RANK_DIGITS))
+    scored = nb.history_scores(asked, nb.item_links(train), sim.jaccard).select(*asked.columns, F.round(F.coalesce("total", F.lit(0.0)), nb.RANK_DIGITS).alias("score"))
     ranked = with_group_position(scored, ["user_id"], [F.desc("score"), F.asc("item_id")], "place")
 
     others = ranked.where("played = 0").groupBy("user_id").agg(F.collect_list("score").alias("others"))  # at most ``draws`` each
