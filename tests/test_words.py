@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.functions.text import tokens
 from ratewise.operators import joins
 from ratewise.operators import neighbors as nb
 from ratewise.operators import reviews as rv
@@ -16,6 +17,18 @@ def test_counts_leave_a_batch_as_one_row_per_word(spark):
     assert found == {"to": (6000, 3000), "be": (6000, 3000), "or": (3000, 3000), "not": (3000, 3000)}
 
 
+@pytest.mark.parametrize("mode", ["raw", "delete", "space"])
+def test_words_of_byte_arrays_are_those_of_the_column(spark, mode):
+    import pyarrow as pa
+    texts = ["To be, or NOT!", None, "", " a\u2007b\u3000\u00e9t\u00e9\x1fc ", "\u2030 \u4e2d.\u6587\u0085d", "x-y\u00a0.z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, t string").orderBy("id")
+    wanted = [(r.id, w) for r in docs.select("id", tokens("t", mode).alias("w")).collect() for w in r.w]
+    lowered = pa.array([r[0] for r in docs.select("t" if mode == "raw" else F.lower("t")).collect()])
+    words, row = tx.split_words(lowered, mode)
+    assert list(zip(row.tolist(), words.to_pylist())) == wanted
+    assert "translate" not in tx.text_counts(docs, "t")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeated_reviews_count_once_without_shuffling_the_others(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "c"), (None, "c")], "review_id long, review_text string")
     out = rv.distinct_reviews(rows)
