@@ -29,6 +29,11 @@ def test_words_of_byte_arrays_are_those_of_the_column(spark, mode):
     assert "translate" not in tx.text_counts(docs, "t")._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_review_ids_are_dealt_before_they_are_counted(spark):
+    rows = spark.range(0, 100, 1, 1).select(F.col("id").alias("review_id"), F.lit("a").alias("review_text"))
+    assert "RepartitionByExpression [review_id" in rv.distinct_reviews(rows)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeated_reviews_count_once_without_shuffling_the_others(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "c"), (None, "c")], "review_id long, review_text string")
     out = rv.distinct_reviews(rows)
