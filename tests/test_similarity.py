@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ratewise.operators import neighbors as nb
 from ratewise.operators import similarity as sim
@@ -15,7 +16,9 @@ def test_a_long_list_travels_once_to_a_block(spark):
     assert near.count() == 1800 and near.where("sim <> 1").count() == 0
 
 
-def test_pairs_counted_piece_by_piece_are_complete(monkeypatch):
+@pytest.mark.parametrize("places", [0, 1, 50])
+def test_pairs_counted_piece_by_piece_are_complete(monkeypatch, places):
+    monkeypatch.setattr(sim, "PLACES_PER_PAIR", places)  # sorted, mixed, and added up in an array
     rng = np.random.default_rng(3)
     has, value = rng.random((9, 7)) < 0.6, rng.normal(size=(9, 7))
     has[:, 0] = True  # an entity of every key spans several pieces
@@ -31,3 +34,22 @@ def test_pairs_counted_piece_by_piece_are_complete(monkeypatch):
     assert found.keys() == {(a, b) for a in range(7) for b in range(7) if both[a, b]}
     for (a, b), (n, dot, wa, wb) in found.items():
         assert (n, wa, wb) == (both[a, b], a, b) and np.isclose(dot, dots[a, b])
+
+
+@pytest.mark.parametrize("last", [False, True])
+def test_leaders_are_the_first_of_a_sort(last):
+    score = np.random.default_rng(1).integers(0, 9, 200) / 8
+    for k in (1, 5, 60, 300):
+        order = np.lexsort((np.arange(200) * (-1 if last else 1), -score))[:k]
+        assert sorted(sim._leaders(score, k, last)) == sorted(order)
+
+
+def test_few_blocks_whatever_the_number_of_partitions(spark):
+    """A key's list is copied to every block that needs it."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 500)
+    try:
+        links = nb.item_links(spark.createDataFrame([("u", "a"), ("u", "b")], "user_id string, item_id string"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert links.blocks <= 4 * spark.sparkContext.defaultParallelism
