@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,27 +117,35 @@ def sampled_ranking_metrics(spark: SparkSession, folder: str, draws: int = 50, s
 def content_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How well the words that players wrote about an item match those the member writes, 0 to 10, for validation pairs.
 
-    Members' and items' texts are never joined to strings: their word counts are sums over the notes' counts.
+    Members' and items' texts are never joined to strings: their word counts are sums over the notes' counts.  A pair gets both
+    sides' words as numbers and weights of unit length, and these are multiplied many pairs at a time.
     """
     notes = written(last_plays(read_table(spark, folder, "play_log"), "note"), "notes")
     train, valid = rv.train_valid(notes)
     words = train.select("user_id", "item_id", F.explode(tokens("note")).alias("term")).groupBy("user_id", "item_id", "term").agg(F.count(F.lit(1)).alias("n"))
     words = written(words, "note-words")
-    vocab = tx.top_vocabulary(words.groupBy("term").agg(F.sum("n").alias("n"), F.countDistinct("item_id").alias("df")), AFFINITY_TERMS)
+    by_item = words.groupBy("item_id", "term").agg(F.sum("n").alias("n"))
+    vocab = tx.top_vocabulary(by_item.groupBy("term").agg(F.sum("n").alias("n"), F.count("item_id").alias("df")), AFFINITY_TERMS)
     n_items = train.select("item_id").distinct().count()
-    idf = vocab.select("term", (F.log((1.0 + n_items) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
-    weighted = words.join(F.broadcast(idf), "term")  # no more rows than the vocabulary's bound
-
-    def profile(side: str) -> DataFrame:
-        weights = weighted.groupBy(side, "term").agg((F.sum("n") * F.first("idf")).alias("w"))
-        return weights.groupBy(side).agg(F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("w"))  # at most the vocabulary
-
-    users, items = (profile(side).select(side, F.col("w").alias(name), F.map_values("w").alias(f"{name}_all")) for side, name in (("user_id", "own"), ("item_id", "about")))
-    both = entity_join(entity_join(valid.select("user_id", "item_id"), users, "user_id"), items, "item_id")
-    add = lambda total, x: total + x
-    norm = lambda column: F.sqrt(F.aggregate(F.transform(column, lambda x: x * x), F.lit(0.0), add))
-    shared = F.aggregate(F.transform(F.map_entries("own"), lambda x: x["value"] * F.coalesce(F.try_element_at("about", x["key"]), F.lit(0.0))), F.lit(0.0), add)
-    return both.select("user_id", "item_id", F.least(F.coalesce(10 * shared / (norm("own_all") * norm("about_all")), F.lit(0.0)), F.lit(10.0)).alias("affinity"))
+    idf = vocab.select("term", "term_id", (F.log((1.0 + n_items) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    weighted = written(words.join(F.broadcast(idf), "term").select("user_id", "item_id", "term_id", (F.col("n") * F.col("idf")).alias("w")), "note-weights")  # idf has no more rows than the vocabulary's bound
+
+    def profile(side: str, name: str) -> DataFrame:
+        terms = weighted.groupBy(side, "term_id").agg(F.sum("w").alias("w")).groupBy(side)
+        lists = terms.agg(F.collect_list(F.struct("term_id", "w")).alias("t"), F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))  # at most the vocabulary
+        return written(lists.select(side, F.col("t.term_id").alias(f"{name}_ids"), F.transform("t.w", lambda w: w / F.col("norm")).alias(f"{name}_weights")), f"{name}-words")
+
+    both = entity_join(entity_join(valid.select("user_id", "item_id"), profile("user_id", "own"), "user_id"), profile("item_id", "about"), "item_id")
+    return both.mapInArrow(_affinity, "user_id string, item_id string, affinity double")
+
+
+def _affinity(batches):
+    """Cosine times 10 of both sides' words."""
+    for batch in batches:
+        sides = (batch.select(["user_id", "item_id", f"{name}_ids", f"{name}_weights"]).rename_columns(["user_id", "item_id", "term_ids", "w"]) for name in ("own", "about"))
+        for (at, own), (_, about) in zip(*(tx.dense_rows(side, "w", AFFINITY_TERMS) for side in sides)):
+            pairs = batch.slice(at, len(own))
+            yield pa.RecordBatch.from_arrays([pairs["user_id"], pairs["item_id"], pa.array(np.minimum(10 * (own * about).sum(axis=1), 10.0))], ["user_id", "item_id", "affinity"])
 
 
 def logit_summary(spark: SparkSession, folder: str) -> DataFrame:

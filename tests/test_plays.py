@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from oracle import assert_same, run_sql
@@ -94,3 +95,10 @@ def test_logit_summary(spark, sf001):
     found = {r.feature: r for r in P.logit_summary(spark, sf001).collect()}
     assert set(found) == {*P.HABITS, "const"}
     assert found["user_read_rate"].coefficient > 0 and found["book_read_rate"].p_value < 0.05
+
+
+def test_words_of_pairs_are_compared_as_numbers():
+    """Made-up profiles: half alike, equal, and one that is missing."""
+    rows = pa.record_batch({"user_id": ["a", "b", "c"], "item_id": ["x", "y", "z"], "own_ids": pa.array([[0, 2], [1], None], pa.list_(pa.int32())), "own_weights": [[0.6, 0.8], [1.0], None],
+                            "about_ids": pa.array([[2, 3], [1], [4]], pa.list_(pa.int32())), "about_weights": [[0.6, 0.8], [1.0], [1.0]]})
+    assert pa.Table.from_batches(P._affinity([rows]))["affinity"].to_pylist() == pytest.approx([4.8, 10.0, 0.0])
