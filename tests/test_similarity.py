@@ -53,3 +53,17 @@ def test_few_blocks_whatever_the_number_of_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert links.blocks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_lists_of_many_keys_travel_together(spark):
+    rows = spark.range(4000).selectExpr("concat('u', id % 2000) AS user_id", "concat('i', id % 7) AS item_id").distinct()
+    links = nb.item_links(rows)
+    assert sim._dealt(links, None, None).count() <= links.blocks * links.parts < 2000
+    assert "all_weight" not in sim._dealt(links, None, None).columns
+
+
+def test_leaders_of_many_scores_are_the_first_of_a_sort():
+    score = np.random.default_rng(2).integers(0, 4000, 20_000) / 4000
+    for last in (False, True):
+        order = np.lexsort((np.arange(20_000) * (-1 if last else 1), -score))[:20]
+        assert sorted(sim._leaders(score, 20, last)) == sorted(order)
