@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
@@ -35,6 +35,7 @@ SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAN
 COMMON_SHINGLES = 1 << 17
 MOST_MATCHES = 8
 POSTING_COST, CANDIDATE_COST = 1.0, 20.0
+PAIRS_PER_CELL = 1000
 
 
 def _node(own: np.ndarray) -> int:
@@ -115,45 +116,59 @@ def _sketch(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
                 prefixes.append(prefix.view(np.int64)), needs.append(need), typical.append(often.mean())
                 rare.append(min(len(prefix), int((often == 0).sum())))
             longs = pa.list_(pa.int64())
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, longs),
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, longs),
                                    pa.array(prefixes, longs), pa.array(rare, pa.int32()), pa.array(needs, pa.int32()), pa.array(typical, pa.float64())],
-                                  ["id", "n_shingles", "node", "bands", "prefix", "rare", "need", "typical"])
+                                  ["id", "row", "n_shingles", "node", "bands", "prefix", "rare", "need", "typical"])
     return sketch
 
 
-def _named(size: int):
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = [_node(own) if len(own) else None for own in shingle_sets(batch.column(0), size)]
-            yield pa.record_batch([pa.array(nodes, pa.int64()), batch.column(0)], ["node", "text"])
-    return named
-
-
-def _near(size: int, percent: int):
+def _near_first(size: int, percent: int):
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = other = None
         for batch in batches:
-            kept = []
-            for own, other in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size)):
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                kept.append(100 * shared >= percent * (len(own) + len(other) - shared))
-            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+            links = []
+            for leads, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size)):
+                if leads:
+                    first, other = own, _node(own)
+                    continue
+                shared = len(np.intersect1d(own, first, assume_unique=True))
+                if 100 * shared >= percent * (len(own) + len(first) - shared):
+                    links.append((_node(own), other))
+            yield pa.record_batch([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["node", "other"])
     return near
 
 
 def _true_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs of nodes whose whole shingle sets overlap enough.
 
-    Texts are shuffled, not their sets, which take more than twice the room.
+    All texts to be compared with one ``other`` travel to its cell, where its own text comes first; many are dealt into
+    several cells.  So a text is shuffled once for each of its pairs, and never along with a second one.  Texts are
+    shuffled, not their sets, which take more than twice the room.
     """
     pairs = materialize(pairs, "candidates")
-    ends = pairs.select("node").union(pairs.select("other")).distinct()
-    holders = materialize(sketches.select("id", "node").join(ends, "node", "left_semi").groupBy("node").agg(F.min("id").alias("holder"))
-                          .select("holder").distinct(), "holders")
-    held = join_keys(docs, holders, docs["id"].eqNullSafe(holders["holder"]), "left_semi")
-    texts = held.select("text").mapInArrow(_named(size), "node long, text string")
-    both = (pairs.join(texts.withColumnRenamed("text", "own"), "node")
-            .join(texts.withColumnRenamed("node", "other"), "other").select("node", "other", "own", "text"))
-    return materialize(both.mapInArrow(_near(size, percent), "node long, other long").distinct(), "links")
+    cells = pairs.groupBy("other").agg(F.ceil(F.count("*") / PAIRS_PER_CELL).alias("parts"))
+    dealt = pairs.join(cells, "other").select("node", "other", F.xxhash64("other", F.pmod(F.xxhash64("node"), "parts")).alias("cell"))
+    ends = dealt.select("node", "cell", F.lit(False).alias("leads")).union(dealt.select("other", "cell", F.lit(True)).distinct())
+    holders = (sketches.select("row", "node").join(ends.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("holder")))
+    wanted = materialize(ends.join(holders, "node").select("holder", "cell", "leads"), "wanted")
+    texts = join_keys(docs.select("row", "text"), wanted, F.col("row") == F.col("holder"), "inner").select("cell", "leads", "text")
+    compared = texts.repartition("cell").sortWithinPartitions("cell", F.desc("leads")).select("leads", "text")
+    return materialize(compared.mapInArrow(_near_first(size, percent), "node long, other long").distinct(), "links")
+
+
+# Postings are the largest rows that are shuffled, so they hold little: 48 bits of a shingle's hash, a component only where
+# it isn't the node, and in one long the place (30 bits), the set's size (30 bits; a text has less than 2**31 bytes) and its need.
+TOKEN_BITS, PLACE_BITS, NEED_BITS = 48, 30, 4
+
+
+def _stand(n_shingles: Column, place: Column, need: Column) -> Column:
+    n_shingles, place = n_shingles.cast("long"), place.cast("long")
+    return F.shiftleft(n_shingles, PLACE_BITS + NEED_BITS).bitwiseOR(F.shiftleft(place, NEED_BITS)).bitwiseOR(need.cast("long"))
+
+
+def _size_place_need(stand: Column) -> tuple[Column, Column, Column]:
+    return (F.shiftrightunsigned(stand, PLACE_BITS + NEED_BITS), F.shiftright(stand, NEED_BITS).bitwiseAND(F.lit((1 << PLACE_BITS) - 1)),
+            stand.bitwiseAND(F.lit((1 << NEED_BITS) - 1)))
 
 
 def _open_postings(known: DataFrame) -> DataFrame:
@@ -162,11 +177,11 @@ def _open_postings(known: DataFrame) -> DataFrame:
     Rare shingles have short groups, so that one shuffle gathers, tests and tells apart their postings.  Groups of
     common ones may be long: they are reduced before the shuffle, and there are at most ``COMMON_SHINGLES`` of them.
     """
-    own = Window.partitionBy("token")
-    rare = (known.where("place < rare").drop("rare").withColumns({"least": F.min("component").over(own), "greatest": F.max("component").over(own)})
+    own, component = Window.partitionBy("token"), F.coalesce("component", "node")
+    rare = (known.where("is_rare").drop("is_rare").withColumns({"least": F.min(component).over(own), "greatest": F.max(component).over(own)})
             .where("least < greatest").drop("least", "greatest").dropDuplicates(["token", "node"]))
-    common = known.where("place >= rare")
-    shared = common.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).where("least < greatest").select("token")
+    common = known.where("not is_rare")
+    shared = common.groupBy("token").agg(F.min(component).alias("least"), F.max(component).alias("greatest")).where("least < greatest").select("token")
     common = common.join(F.broadcast(shared), "token").select(rare.columns).dropDuplicates(["token", "node"])
     return materialize(rare.union(common), "postings")
 
@@ -178,17 +193,20 @@ def _open_pairs(sketches: DataFrame, found: DataFrame, percent: int) -> DataFram
     shingle stands therefore leaves that many less k - 1 from there to the end of either set.  Edits of
     one text that are not near enough fail this: the shingles they share follow too many of their own.
     """
-    known = join_keys(sketches.where("prefix is not null"), found, "node", "left").select(
-        "node", F.col("n_shingles").cast("int"), "need", "rare", F.coalesce("component", "node").alias("component"),
-        F.posexplode("prefix").alias("place", "token"))
+    known = (join_keys(sketches.where("prefix is not null"), found.where("node <> component"), "node", "left")
+             .select("node", "component", "n_shingles", "need", "rare", F.posexplode("prefix").alias("place", "token"))
+             .select("node", "component", F.shiftrightunsigned("token", 64 - TOKEN_BITS).alias("token"),
+                     _stand(F.col("n_shingles"), F.col("place"), F.col("need")).alias("stand"), (F.col("place") < F.col("rare")).alias("is_rare")))
     postings = _open_postings(known)
-    core = F.col("a.n_shingles") - F.ceil(2 * percent * F.col("a.n_shingles") / (100 + percent)) + F.col("a.need")
-    a, b = postings.alias("a").where(F.col("a.place") < core), postings.alias("b")
-    smaller = (F.col("a.n_shingles") < F.col("b.n_shingles")) | ((F.col("a.n_shingles") == F.col("b.n_shingles")) & (F.col("a.node") < F.col("b.node")))
-    need = F.least("a.need", "b.need")
-    left = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))
-    enough = (100 + percent) * (left + need - 1).cast("long") >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles")).cast("long")
-    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & smaller & enough)
+    (size_a, place_a, need_a), (size_b, place_b, need_b) = (_size_place_need(F.col(f"{side}.stand")) for side in "ab")
+    core = size_a - F.ceil(2 * percent * size_a / (100 + percent)) + need_a
+    a, b = postings.alias("a").where(place_a < core), postings.alias("b")
+    apart = F.coalesce("a.component", "a.node") != F.coalesce("b.component", "b.node")
+    smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a.node") < F.col("b.node")))
+    need = F.least(need_a, need_b)
+    left = F.least(size_a - place_a, size_b - place_b)
+    enough = (100 + percent) * (left + need - 1) >= percent * (size_a + size_b)
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & apart & smaller & enough)
             .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
             .agg(F.count("*").alias("matches"), F.first(need).alias("need"))
             .where("matches >= need").select("node", "other"))
@@ -207,11 +225,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     by their own texts.  A null id is never a component's id unless no member has another.
     Other columns are ignored, whatever their names.  Sets are compared by 64-bit hashes.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     common, counts = common_shingles(docs.select("text"), shingle_words)
     sketches = materialize(docs.mapInArrow(
         _sketch(shingle_words, percent, common, counts),
-        f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, prefix array<long>, rare int, need int, typical double"), "sketches")
+        f"id {docs.schema['id'].dataType.simpleString()}, row long, n_shingles long, node long, bands array<long>, prefix array<long>, rare int, need int, typical double"), "sketches")
 
     banded = sketches.where("node is not null").select("node", "typical", F.explode("bands").alias("band"))
     # The pivot is the text whose shingles most others hold: edits are nearer to what they were made from than to each other.

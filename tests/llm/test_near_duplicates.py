@@ -104,3 +104,19 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(edges, "node long, other long")).collect())
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_texts_near_one_are_compared_in_several_cells(spark, monkeypatch):
+    monkeypatch.setattr(N, "PAIRS_PER_CELL", 3)
+    words = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join([*words[:59], f"edit{k}"])) for k in range(40)] + [(99, "far from all of them")]
+    found = {r.doc_id: r.component_id for r in N.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict.fromkeys(range(40), 0), 99: 99}
+
+
+def test_place_size_and_need_of_a_posting_fit_one_long(spark):
+    most = (1 << N.PLACE_BITS) - 1
+    rows = [(5, 0, 1), (most, most - 1, N.MOST_MATCHES)]
+    df = spark.createDataFrame(rows, "n long, place int, need int")
+    stand = N._stand(*(df[c] for c in df.columns))
+    assert [tuple(r) for r in df.select(*N._size_place_need(stand)).collect()] == rows
