@@ -24,6 +24,7 @@ OUT_OF_SCRIPT = -30.0
 # At most about so many labelled documents are learned from, chosen by a hash of the id.
 MOST_LABELLED = 20_000
 SLICE_BYTES = 1 << 22
+SCORED_BYTES = 1 << 18
 UNKNOWN = "und"
 
 # First bytes of UTF-8 letters by script: Latin, Greek, Cyrillic, Hebrew, Arabic, scripts of
@@ -121,10 +122,16 @@ def best_paths(scores: np.ndarray, by_text: np.ndarray, cost: float) -> np.ndarr
     return label
 
 
+def _counted(chosen: np.ndarray) -> np.ndarray:
+    """How many of the bytes before each place are chosen."""
+    total = np.zeros(len(chosen) + 1, np.int32)  # a text has less than 2**31 bytes
+    np.cumsum(chosen, out=total[1:])
+    return total
+
+
 def _with_letters(piece: Slice) -> np.ndarray:
     """Which texts hold a letter of any script; only those without a-z are decoded."""
-    ascii_letters = np.concatenate([[0], np.cumsum(SCRIPTS[piece.data] * (piece.data < 128))])
-    found = np.diff(ascii_letters[piece.offsets]) > 0
+    found = np.diff(_counted((SCRIPTS[piece.data] > 0) & (piece.data < 128))[piece.offsets]) > 0
     for k in np.flatnonzero(~found):
         found[k] = any(c.isalpha() for c in piece.data[piece.offsets[k]:piece.offsets[k + 1]].tobytes().decode())
     return found
@@ -144,6 +151,19 @@ def _label(model: LanguageModel, cost: float):
     return label
 
 
+def _word_scores(piece: Slice, starts: np.ndarray, ends: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Sum of each word's trigram scores by language, some words at a time, so that memory doesn't follow the slice."""
+    scores = np.empty((len(starts), len(model.languages)), np.float32)
+    edges = np.flatnonzero(np.diff(starts // SCORED_BYTES, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        first, last = max(starts[a] - 1, 0), ends[b - 1] + 1  # a trigram reaches to both neighbours of its byte
+        grams = _trigrams(piece._replace(data=piece.data[first:last]))
+        for k in range(len(model.languages)):
+            sums = np.concatenate([[0], np.cumsum(model.scores[grams, k], dtype=np.float64)])
+            scores[a:b, k] = sums[ends[a:b] - first] - sums[starts[a:b] - first]
+    return scores
+
+
 def _label_slice(piece: Slice, model: LanguageModel, cost: float):
     """Language, share of the text in it, and the spans (text offsets into flat columns)."""
     starts, ends = _spans(piece)
@@ -153,11 +173,7 @@ def _label_slice(piece: Slice, model: LanguageModel, cost: float):
     known = np.bincount(text_of[scripts > 0], minlength=n_texts) > 0
     kept = _with_letters(piece)[text_of] & ((scripts > 0) | ~known[text_of])
     starts, ends, scripts = starts[kept], ends[kept], scripts[kept]
-    by_text, grams = np.searchsorted(starts, piece.offsets), _trigrams(piece)
-    scores = np.empty((len(starts), len(model.languages)), np.float32)
-    for k in range(len(model.languages)):
-        sums = np.concatenate([[0], np.cumsum(model.scores[grams, k], dtype=np.float64)])
-        scores[:, k] = sums[ends] - sums[starts]
+    by_text, scores = np.searchsorted(starts, piece.offsets), _word_scores(piece, starts, ends, model)
     possible = scripts[:, None] & model.scripts[None, :] > 0
     scores += np.where(possible | ~possible.any(1, keepdims=True), np.float32(0), np.float32(OUT_OF_SCRIPT))
     labels, width = best_paths(scores, by_text, cost), ends - starts
@@ -169,10 +185,10 @@ def _label_slice(piece: Slice, model: LanguageModel, cost: float):
     values = shares[np.arange(n_texts), top] / np.maximum(total, 1)
     first = np.flatnonzero(np.concatenate([[True], (labels[1:] != labels[:-1]) | (texts[1:] != texts[:-1])])) if len(labels) else np.zeros(0, np.int64)
     last = np.append(first[1:], len(labels))[:len(first)] - 1
-    points = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80)])
+    points = _counted((piece.data & 0xC0) != 0x80)
     base = points[piece.offsets[texts[first]]]
     return names, values, np.searchsorted(texts[first], np.arange(len(piece.offsets))), [
-        pa.array(np.array(model.languages, object)[labels[first]], pa.string()), pa.array(points[starts[first]] - base), pa.array(points[ends[last]] - base)]
+        pa.array(np.array(model.languages, object)[labels[first]], pa.string()), *(pa.array(points[at] - base, pa.int64()) for at in (starts[first], ends[last]))]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", cost: float = SWITCH_COST) -> DataFrame:

@@ -1,8 +1,10 @@
 """Language labels: held-out accuracy, the best path against brute force, odd rows."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ratewise.llm import language_id as L
@@ -48,3 +50,16 @@ def test_only_letters_have_a_language(spark, sf001):
     for text, r in zip(texts, found):
         assert (r.language == "und") == (not any(c.isalpha() for c in text)) and 0 <= r.score <= 1
         assert bool(r.spans) == (r.language != "und")
+
+
+def test_scoring_words_takes_little_memory_beside_the_text():
+    rng = np.random.default_rng(4)
+    text = " ".join("".join(chr(97 + c) for c in rng.integers(0, 26, 6)) for _ in range(5000))
+    column = pa.array([text] * 100)
+    model = L.LanguageModel(["a", "b"], rng.normal(size=(1 << L.BUCKET_BITS, 2)).astype(np.float32), np.ones(2, np.uint16))
+    piece = next(L.slices(column, L.SLICE_BYTES))
+    tracemalloc.start()
+    L._label_slice(piece, model, L.SWITCH_COST)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(piece.data)
